@@ -5,7 +5,7 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 
 from __future__ import annotations
 
-from cohortscope.plans import cohorts
+from cohortscope.plans import cohorts, staff
 
 JOBS = {
     "cohort_profile": cohorts.cohort_profile,
@@ -19,4 +19,19 @@ JOBS = {
     "cohort_sex_pivot": cohorts.cohort_sex_pivot,
     "cohort_age_quantiles_approx": cohorts.cohort_age_quantiles_approx,
     "age_band_flag": cohorts.age_band_flag,
+    "group_creator_report": staff.group_creator_report,
+    "campaign_creator_report": staff.campaign_creator_report,
+    "group_creator_daily_snapshot": staff.group_creator_daily_snapshot,
+    "operator_daily_activity": staff.operator_daily_activity,
+    "operator_rank_by_department": staff.operator_rank_by_department,
+    "department_activity_rollup": staff.department_activity_rollup,
+    "staff_role_counts": staff.staff_role_counts,
+    "role_holders_by_department": staff.role_holders_by_department,
+    "operator_name_variants": staff.operator_name_variants,
+    "inactive_operators": staff.inactive_operators,
+    "orphan_operator_activity": staff.orphan_operator_activity,
+    "staff_activity_combined": staff.staff_activity_combined,
+    "group_size_with_creator": staff.group_size_with_creator,
+    "contact_export": staff.contact_export,
+    "parquet_name_export": staff.parquet_name_export,
 }

@@ -1,46 +1,3 @@
-import os
-import tempfile
+from sessions import scratch_dir, spark, tables_dir
 
-import pytest
-from pyspark.sql import SparkSession
-
-from cohortscope.sources.tables import SCHEMAS
-
-
-def data_root() -> str:
-    # The folder that holds sf0.001, sf0.01, sf0.1 and odd.
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="cohortscope-tests-")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("cohortscope-tests")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="cohortscope-scratch-")
-
-
-def tables_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
-@pytest.fixture(scope="session")
-def project_tables():
-    return sorted(SCHEMAS)
+__all__ = ["scratch_dir", "spark", "tables_dir"]

@@ -10,7 +10,7 @@ from cohortscope.plans.catalog import JOBS
 from cohortscope.plans.reference_sql import available, reference_sql
 
 from compare import assert_same, duck
-from conftest import tables_dir
+from sessions import tables_dir
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 NAMES = [n for n in available() if n in JOBS]
