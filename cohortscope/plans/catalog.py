@@ -5,7 +5,7 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 
 from __future__ import annotations
 
-from cohortscope.plans import cohorts, staff
+from cohortscope.plans import activity, cohorts, membership, profiles, staff
 
 JOBS = {
     "cohort_profile": cohorts.cohort_profile,
@@ -34,4 +34,23 @@ JOBS = {
     "group_size_with_creator": staff.group_size_with_creator,
     "contact_export": staff.contact_export,
     "parquet_name_export": staff.parquet_name_export,
+    "daily_membership_load": membership.daily_membership_load,
+    "group_daily_size": membership.group_daily_size,
+    "group_daily_size_approx": membership.group_daily_size_approx,
+    "membership_changes": membership.membership_changes,
+    "membership_history": membership.membership_history,
+    "membership_quality_report": membership.membership_quality_report,
+    "profile_upsert": profiles.profile_upsert,
+    "profile_clean": profiles.profile_clean,
+    "profile_validation_quarantine": profiles.profile_validation_quarantine,
+    "phone_log_user_match": activity.phone_log_user_match,
+    "phone_activity_daily": activity.phone_activity_daily,
+    "phone_distinct_approx": activity.phone_distinct_approx,
+    "phone_sessions": activity.phone_sessions,
+    "heavy_phones_topk": activity.heavy_phones_topk,
+    "group_daily_active_members": activity.group_daily_active_members,
+    "campaign_latest_status": activity.campaign_latest_status,
+    "campaign_reach": activity.campaign_reach,
+    "campaign_daily_by_department": activity.campaign_daily_by_department,
+    "campaign_push_response": activity.campaign_push_response,
 }
