@@ -5,7 +5,7 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 
 from __future__ import annotations
 
-from cohortscope.plans import activity, cohorts, membership, profiles, staff
+from cohortscope.plans import activity, cohorts, membership, people, profiles, staff, text
 
 JOBS = {
     "cohort_profile": cohorts.cohort_profile,
@@ -53,4 +53,16 @@ JOBS = {
     "campaign_reach": activity.campaign_reach,
     "campaign_daily_by_department": activity.campaign_daily_by_department,
     "campaign_push_response": activity.campaign_push_response,
+    "word_count": text.word_count,
+    "word_frequency_normalized": text.word_frequency_normalized,
+    "top_words": text.top_words,
+    "top_words_approx": text.top_words_approx,
+    "line_stats_by_file": text.line_stats_by_file,
+    "text_export_roundtrip": text.text_export_roundtrip,
+    "scale_filter_sum": text.scale_filter_sum,
+    "people_json_flatten": people.people_json_flatten,
+    "people_json_schema": people.people_json_schema,
+    "people_json_quarantine": people.people_json_quarantine,
+    "people_by_city": people.people_by_city,
+    "json_name_search": people.json_name_search,
 }
