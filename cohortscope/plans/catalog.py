@@ -6,6 +6,7 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 from __future__ import annotations
 
 from cohortscope.plans import activity, cohorts, membership, people, profiles, staff, text
+from cohortscope.streaming import jobs as streams
 
 JOBS = {
     "cohort_profile": cohorts.cohort_profile,
@@ -65,4 +66,10 @@ JOBS = {
     "people_json_quarantine": people.people_json_quarantine,
     "people_by_city": people.people_by_city,
     "json_name_search": people.json_name_search,
+    "membership_stream_ingest": streams.membership_stream_ingest,
+    "group_size_stream": streams.group_size_stream,
+    "phone_log_stream_counts": streams.phone_log_stream_counts,
+    "campaign_status_stream": streams.campaign_status_stream,
+    "campaign_hourly_stream": streams.campaign_hourly_stream,
+    "word_count_stream": streams.word_count_stream,
 }
