@@ -39,29 +39,31 @@ def select_cohort(membership: DataFrame, day: str, keys=None) -> DataFrame:
     return membership.where(cond)
 
 
-def _attribute_counts(pairs: DataFrame, by: str, attributes) -> DataFrame:
-    """Pairs of (member row, profile row) -> counts per (by, attribute, value)."""
-    wide = pairs.groupBy(by, *attributes).agg(F.count(F.lit(1)).alias("_n"))
+def _attribute_counts(pairs: DataFrame, by, attributes) -> DataFrame:
+    """Pairs of (member row, profile row) -> counts per (by..., attribute, value)."""
+    by = [by] if isinstance(by, str) else list(by)
+    wide = pairs.groupBy(*by, *attributes).agg(F.count(F.lit(1)).alias("_n"))
     stacked = wide.select(
-        by,
+        *by,
         F.stack(F.lit(len(attributes)),
                 *[x for a in attributes for x in (F.lit(a), F.col(a).cast("string"))]
                 ).alias("attribute", "value"),
         "_n",
     )
-    return stacked.groupBy(by, "attribute", "value").agg(F.sum("_n").alias("cnt"))
+    return stacked.groupBy(*by, "attribute", "value").agg(F.sum("_n").alias("cnt"))
 
 
-def attribute_profile(members: DataFrame, profile: DataFrame, by: str = "group_key",
+def attribute_profile(members: DataFrame, profile: DataFrame, by="group_key",
                       attributes=PROFILE_ATTRIBUTES) -> DataFrame:
     """Count (member row, profile row) pairs per ``by`` and attribute value.
 
     Every membership row is paired with every profile row of its user:
     repeated rows multiply and members without a profile drop out.  NULL
     attribute values are a value of their own; age is exact, not banded.
-    Output: ``by, attribute, value (string), cnt (bigint)``.
+    Output: ``by..., attribute, value (string), cnt (bigint)``.
     """
-    pairs = members.select(by, "user_id").join(
+    by = [by] if isinstance(by, str) else list(by)
+    pairs = members.select(*by, "user_id").join(
         profile.select("user_id", *attributes), "user_id", "inner")
     return _attribute_counts(pairs, by, list(attributes))
 

@@ -5,7 +5,7 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 
 from __future__ import annotations
 
-from cohortscope.plans import activity, cohorts, membership, people, profiles, staff, text
+from cohortscope.plans import activity, cohorts, groups, membership, people, profiles, staff, text
 from cohortscope.streaming import jobs as streams
 
 JOBS = {
@@ -72,4 +72,10 @@ JOBS = {
     "campaign_status_stream": streams.campaign_status_stream,
     "campaign_hourly_stream": streams.campaign_hourly_stream,
     "word_count_stream": streams.word_count_stream,
+    "cohort_overlap": groups.cohort_overlap,
+    "cohort_overlap_approx": groups.cohort_overlap_approx,
+    "group_pair_rules": groups.group_pair_rules,
+    "frequent_group_sets": groups.frequent_group_sets,
+    "group_similarity_components": groups.group_similarity_components,
+    "cohort_profile_daily_backfill": groups.cohort_profile_daily_backfill,
 }
