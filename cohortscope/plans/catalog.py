@@ -5,7 +5,7 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 
 from __future__ import annotations
 
-from cohortscope.plans import activity, cohorts, groups, membership, people, profiles, staff, text
+from cohortscope.plans import activity, audience, cohorts, groups, membership, people, profiles, staff, text
 from cohortscope.streaming import jobs as streams
 
 JOBS = {
@@ -78,4 +78,7 @@ JOBS = {
     "frequent_group_sets": groups.frequent_group_sets,
     "group_similarity_components": groups.group_similarity_components,
     "cohort_profile_daily_backfill": groups.cohort_profile_daily_backfill,
+    "user_segments_kmeans": audience.user_segments_kmeans,
+    "lookalike_users": audience.lookalike_users,
+    "missing_sex_fill": audience.missing_sex_fill,
 }
