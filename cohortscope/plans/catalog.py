@@ -5,7 +5,7 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 
 from __future__ import annotations
 
-from cohortscope.plans import activity, audience, cohorts, groups, membership, people, profiles, staff, text
+from cohortscope.plans import activity, audience, basics, cohorts, groups, membership, people, profiles, staff, text
 from cohortscope.streaming import jobs as streams
 
 JOBS = {
@@ -81,4 +81,38 @@ JOBS = {
     "user_segments_kmeans": audience.user_segments_kmeans,
     "lookalike_users": audience.lookalike_users,
     "missing_sex_fill": audience.missing_sex_fill,
+    "scan_table": basics.scan_table,
+    "scan_parquet": basics.scan_parquet,
+    "append_table": basics.append_twice,
+    "replace_table": basics.replace_twice,
+    "write_json": basics.json_roundtrip,
+    "write_parquet": basics.parquet_roundtrip,
+    "sql_over_view": basics.sql_over_view,
+    "cached_reuse": basics.cached_reuse,
+    "project": basics.project,
+    "filter_equal": basics.filter_equal,
+    "filter_greater": basics.filter_greater,
+    "filter_since": basics.filter_since,
+    "filter_in": basics.filter_in,
+    "filter_range": basics.filter_range,
+    "filter_prefix": basics.filter_prefix,
+    "filter_contains": basics.filter_contains,
+    "cohort_slices": basics.cohort_slices,
+    "join_on_keys": basics.join_on_keys,
+    "join_using": basics.join_using,
+    "join_dimensions": basics.join_dimensions,
+    "join_back": basics.join_back,
+    "count_rows": basics.count_rows,
+    "sum_values": basics.sum_values,
+    "count_by_key": basics.count_by_key,
+    "count_by_keys": basics.count_by_keys,
+    "order_by_count": basics.order_by_count,
+    "limit_rows": basics.limit_rows,
+    "scale_values": basics.scale_values,
+    "label_values": basics.label_values,
+    "split_words": basics.split_words,
+    "row_to_map": basics.row_to_map,
+    "join_group_sets": cohorts.user_group_sets_profile,
+    "collect_group_sets": cohorts.user_group_sets,
+    "parse_nested_json": people.people_json_flatten,
 }
