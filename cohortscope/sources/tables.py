@@ -92,9 +92,35 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Keys used to spread a large table that arrives in too few splits (see ``read_table``);
+# each key is evenly spread in the data, and joins and groupings on it can reuse the layout.
+SPREAD_KEYS = {
+    "membership": ["user_id"],
+    "user_profile": ["user_id"],
+    "phone_log": ["log_time"],
+    "text_lines": ["path", "line_no"],
+    "campaign_log": ["activity_id"],
+    "people_raw": ["value"],
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table of a tables folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one raw table of a tables folder with its declared schema.
+
+    A large table whose files yield fewer input splits than the cluster has
+    cores (for example one big file with a single row group) is hash-spread on
+    an evenly distributed key so the work after the scan uses every core.  With
+    many files, as in production, the split count is already large and the
+    table is returned as read.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    keys = SPREAD_KEYS.get(name)
+    if keys:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            target = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            df = df.repartition(target, *keys)
+    return df
 
 
 def register_catalog_tables(spark: SparkSession, tables_dir: str, names: list[str],
