@@ -19,7 +19,6 @@ from __future__ import annotations
 import contextlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -83,27 +82,35 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _all(self) -> DataFrame | None:
-        full = T.StructType(self.schema.fields + [T.StructField("v", T.LongType())])
-        try:
-            return self.spark.read.schema(full).parquet(self.root)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def _versions(self) -> list[int]:
+        """Committed versions, from a listing of ``<root>`` (no data files are read).
+
+        A version counts once its job has committed, which the output
+        committer marks with a ``_SUCCESS`` file.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v=") and name[2:].isdigit() \
+                    and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+        return sorted(found)
 
     def version(self) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        row = df.agg(F.max("v")).first()
-        return None if row is None else row[0]
+        versions = self._versions()
+        return versions[-1] if versions else None
 
     def current(self) -> DataFrame:
         v = self.version()
         if v is None:
             return self.spark.createDataFrame([], self.schema)
-        return self._all().where(F.col("v") == v).drop("v")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
 
     def commit(self, df: DataFrame, version: int) -> None:
         df.select(*[f.name for f in self.schema.fields]) \
