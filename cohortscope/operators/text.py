@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscope.functions.columns import WORD_PATTERN, space_tokens
+from cohortscope.session import checkpoint_root
 
 
 @F.pandas_udf(T.StringType())
@@ -105,11 +106,12 @@ def frequent_words_approx(lines: DataFrame, support: float = 0.001, error: float
         raise ValueError("capacity too small for the requested error bound")
     words = lines.select(F.explode(normalized_words()).alias("word"))
     summaries = words.mapInPandas(_misra_gries(capacity), "word string, cnt long")
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt_est"))
-    # Spread the total over the merged summary: at most capacity x partitions rows, not the data.
-    total = F.max(F.when(F.col("word").isNull(), F.col("cnt_est"))).over(Window.partitionBy())
-    with_total = merged.withColumn("_n", total)
-    return with_total.where(F.col("word").isNotNull() & (F.col("cnt_est") >= (support - eps) * F.col("_n"))) \
+    # The merged summary is small next to the text; keeping it in the shared checkpoint folder
+    # lets the total be read without a second pass over the text.
+    checkpoint_root(lines.sparkSession)
+    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt_est")).checkpoint(eager=True)
+    total = merged.where(F.col("word").isNull()).agg(F.sum("cnt_est")).first()[0] or 0
+    return merged.where(F.col("word").isNotNull() & (F.col("cnt_est") >= (support - eps) * total)) \
         .select("word", "cnt_est")
 
 
