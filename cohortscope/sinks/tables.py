@@ -61,8 +61,14 @@ def export(df: DataFrame, fmt: str, path: str) -> None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions that ``df`` holds rows for; keep all others."""
-    (df.write.mode("overwrite")
+    """Replace only the partitions that ``df`` holds rows for; keep all others.
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    splits a large partition (one busy day) over several tasks and merges
+    small ones, so each partition gets a few files of the advisory size
+    instead of one file per task.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
