@@ -59,9 +59,14 @@ def start_membership_ingest(spark: SparkSession, source: str, root: str, checkpo
     table = membership_table(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_good_bad(batch)
-        write_partitions(bad.withColumn("batch", F.lit(batch_id).cast("long")), f"{root}/quarantine", ["batch"])
-        table.apply(collapse_deliveries(good), batch_id)
+        kept = batch.persist()   # read once, used for the quarantine and the table
+        try:
+            good, bad = split_good_bad(kept)
+            write_partitions(bad.withColumn("batch", F.lit(batch_id).cast("long")), f"{root}/quarantine",
+                             ["batch"])
+            table.apply(collapse_deliveries(good), batch_id)
+        finally:
+            kept.unpersist()
 
     return table, run_available(file_stream(spark, source, "membership", max_files), handle, checkpoint,
                                 trigger_once)
