@@ -118,8 +118,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if keys:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            target = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            df = df.repartition(target, *keys)
+            df = df.repartition(cores, *keys)
     return df
 
 
