@@ -137,3 +137,22 @@ def age_quartiles(members: DataFrame, profile: DataFrame, keys, accuracy: int =
                           F.col("_q")[0].cast("int").alias("p25"),
                           F.col("_q")[1].cast("int").alias("p50"),
                           F.col("_q")[2].cast("int").alias("p75")))
+
+
+def profile_share_change(before: DataFrame, after: DataFrame, profile: DataFrame) -> DataFrame:
+    """How each key's mix of sex, education and age band moved between two member sets.
+
+    Both sides use ``profile_share``; a value missing on one side has share 0
+    there.  ``change = share_after - share_before``.
+    """
+    b = profile_share(before, profile).select("group_key", "attribute", "value",
+                                              F.col("share").alias("share_before"))
+    a = profile_share(after, profile).select("group_key", "attribute", "value",
+                                             F.col("share").alias("share_after"))
+    keys = ["group_key", "attribute", "value"]
+    b, a = b.alias("b"), a.alias("a")
+    joined = b.join(a, [F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys], "full") \
+        .select(*[F.coalesce(F.col(f"b.{k}"), F.col(f"a.{k}")).alias(k) for k in keys],
+                F.coalesce(F.col("b.share_before"), F.lit(0.0)).alias("share_before"),
+                F.coalesce(F.col("a.share_after"), F.lit(0.0)).alias("share_after"))
+    return joined.withColumn("change", F.col("share_after") - F.col("share_before"))

@@ -240,3 +240,40 @@ def active_summary(staff: DataFrame, n: int = 200) -> DataFrame:
     return first.where(F.col("user_status") == 1).select(
         "id", "user_type", label("user_name", "user_name:").alias("label"),
         text_map("user_name", "user_type").alias("attrs"))
+
+
+def daily_campaign_snapshot(campaign_log: DataFrame, staff: DataFrame, department: DataFrame,
+                            first_day: str, last_day: str, business_type: int = 1,
+                            window_days: int = 30) -> DataFrame:
+    """The campaign creator report as of each day D in [first_day, last_day]: distinct
+    campaigns per (operator id, name) started in [D - (window_days - 1), D + 1).
+
+    Status rows are first reduced to distinct (activity, operator, start date);
+    each is then copied to the at most ``window_days`` report days it counts for.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    starts = (campaign_log.where((F.col("business_type") == business_type)
+                                 & F.col("execute_start_time").isNotNull())
+              .select("activity_id", "operate_user_id", "operate_user_name",
+                      F.to_date("execute_start_time").alias("s_day")).distinct())
+    lo = F.greatest(F.col("s_day"), first)
+    hi = F.least(F.date_add(F.col("s_day"), window_days - 1), last)
+    spread = starts.where(lo <= hi).select(F.explode(F.sequence(lo, hi)).alias("day"), "activity_id",
+                                           "operate_user_id", "operate_user_name")
+    counts = spread.groupBy("day", "operate_user_id", "operate_user_name") \
+        .agg(F.count_distinct("activity_id").alias("cnt"))
+    people = active_staff(staff).select(F.col("id").alias("operate_user_id"), "dep_id")
+    return (counts.join(people, "operate_user_id").join(departments(department), "dep_id")
+                  .select("day", "operate_user_id", "operate_user_name", "cnt", "dep_id", "dep_name"))
+
+
+def operator_reach(day_rows: DataFrame, group_log: DataFrame) -> DataFrame:
+    """Per operator: groups they created that have members on the day, and the distinct
+    users those groups hold together (a user in two of their groups counts once)."""
+    owners = group_log.select("group_id", "operate_user_id")
+    rows = day_rows.where(F.col("group_id").isNotNull()).select("group_id", "user_id").join(owners, "group_id")
+    per_user = rows.groupBy("operate_user_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    users = per_user.groupBy("operate_user_id").agg(F.count(F.lit(1)).alias("users"))
+    groups = rows.select("operate_user_id", "group_id").distinct().groupBy("operate_user_id") \
+        .agg(F.count(F.lit(1)).alias("groups"))
+    return groups.join(users, "operate_user_id").select("operate_user_id", "groups", "users")

@@ -115,4 +115,7 @@ JOBS = {
     "join_group_sets": cohorts.user_group_sets_profile,
     "collect_group_sets": cohorts.user_group_sets,
     "parse_nested_json": people.people_json_flatten,
+    "campaign_creator_daily_snapshot": staff.campaign_creator_daily_snapshot,
+    "operator_group_reach": staff.operator_group_reach,
+    "cohort_profile_change": cohorts.cohort_profile_change,
 }

@@ -198,3 +198,33 @@ def parquet_name_export(spark: SparkSession, tables_dir: str, min_id: int = 1,
     people = read_table(spark, tables_dir, "staff").select("id", "user_name")
     export(people.select("user_name"), "parquet", export_path or fresh_dir(spark, "name_export"))
     return people.where(F.col("id") > min_id).select(F.col("user_name").alias("name"))
+
+
+CAMPAIGN_SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("operate_user_id", T.LongType()),
+    T.StructField("operate_user_name", T.StringType()),
+    T.StructField("cnt", T.LongType()),
+    T.StructField("dep_id", T.LongType()),
+    T.StructField("dep_name", T.StringType()),
+    T.StructField("day", T.DateType()),
+])
+
+
+def campaign_creator_daily_snapshot(spark: SparkSession, tables_dir: str, first_day: str = "2026-03-01",
+                                    last_day: str = "2026-03-30", business_type: int = 1,
+                                    window_days: int = 30, target: str | None = None) -> DataFrame:
+    """The campaign creator report as of each day of a range, one replaceable partition per day."""
+    campaign_log, staff, department = _t(spark, tables_dir, "campaign_log", "staff", "department")
+    snap = S.daily_campaign_snapshot(campaign_log, staff, department, first_day, last_day,
+                                     business_type, window_days)
+    target = target or fresh_dir(spark, "campaign_creator_daily_snapshot")
+    write_partitions(snap, target, ["day"])
+    back = spark.read.schema(CAMPAIGN_SNAPSHOT_SCHEMA).parquet(target)
+    return back.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))) \
+        .select("day", "operate_user_id", "operate_user_name", "cnt", "dep_id", "dep_name")
+
+
+def operator_group_reach(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Per operator: their groups with members on the day and the distinct users they reach."""
+    membership, group_log = _t(spark, tables_dir, "membership", "group_log")
+    return S.operator_reach(select_cohort(membership, day, None), group_log)
