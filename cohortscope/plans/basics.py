@@ -86,11 +86,17 @@ def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_over_view(spark: SparkSession, tables_dir: str, min_id: int = 1) -> DataFrame:
-    """A DataFrame named as a temporary view and queried in SQL with a bound parameter."""
+    """A DataFrame named as a temporary view and queried in SQL with a bound parameter.
+
+    The query is analysed when it is built, so the view is dropped again before
+    returning and does not linger in the session.
+    """
     view = fresh_name("people")
     _t(spark, tables_dir, "staff").select("id", F.col("user_name").alias("name")).createOrReplaceTempView(view)
-    result = spark.sql(f"SELECT name FROM {view} WHERE id > :min_id", args={"min_id": min_id})
-    return result
+    try:
+        return spark.sql(f"SELECT name FROM {view} WHERE id > :min_id", args={"min_id": min_id})
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def cached_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
