@@ -36,6 +36,7 @@ def load_membership(raw: DataFrame, target: str, quarantine: str) -> None:
 
 
 def read_clean_membership(spark: SparkSession, target: str) -> DataFrame:
+    """The clean membership table written by ``load_membership``."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(target) \
         .select("dt", "user_id", "group_id", "group_key", "loaded_at")
 
@@ -62,21 +63,26 @@ def read_snapshot_day(spark: SparkSession, table_path: str, day: str = DEFAULT_D
 
 
 def group_daily_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct members and rows of every group on every snapshot day."""
     return M.daily_sizes(read_table(spark, tables_dir, "membership"))
 
 
 def group_daily_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct members of every group on every day (HyperLogLog++, within 5%)."""
     return M.daily_sizes_approx(read_table(spark, tables_dir, "membership"))
 
 
 def membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members, joiners and leavers of each group against the previous calendar day."""
     return M.changes(read_table(spark, tables_dir, "membership"))
 
 
 def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Membership periods: one row per user, group and run of consecutive days."""
     return M.history(read_table(spark, tables_dir, "membership"))
 
 
 def membership_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw day value: repeats, re-deliveries, NULL and odd keys, late loads, users without profile."""
     return M.quality_report(read_table(spark, tables_dir, "membership"),
                             read_table(spark, tables_dir, "user_profile"))

@@ -20,6 +20,7 @@ def _raw(spark, tables_dir):
 
 
 def people_json_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw JSON people records as flat rows: id, name, city, state."""
     return P.flatten(_raw(spark, tables_dir))
 
 
@@ -40,6 +41,7 @@ def people_json_quarantine(spark: SparkSession, tables_dir: str, clean_target: s
 
 
 def people_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct people ids per (state, city) from the raw JSON records."""
     return P.people_by_city(_raw(spark, tables_dir))
 
 

@@ -32,6 +32,7 @@ def profile_upsert(spark: SparkSession, tables_dir: str, target: str | None = No
 
 
 def profile_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current profile with sex, education, age and phone in canonical form."""
     return P.clean_profile(read_table(spark, tables_dir, "user_profile"))
 
 

@@ -35,6 +35,7 @@ def raw_database(tables_dir: str) -> str:
 
 
 def catalog_inputs(spark: SparkSession, tables_dir: str, names: list[str]) -> list[DataFrame]:
+    """Register the named raw tables in the catalog and read them back as catalog tables."""
     qualified = register_catalog_tables(spark, tables_dir, names, raw_database(tables_dir))
     return [spark.table(qualified[n]) for n in names]
 
@@ -116,47 +117,56 @@ def operator_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def operator_rank_by_department(spark: SparkSession, tables_dir: str, since: str = S.DEFAULT_SINCE,
                                 types=(1, 2), k: int = 3) -> DataFrame:
+    """Top-k operators of each department by groups created since ``since``, ties kept."""
     group_log, staff, department = _t(spark, tables_dir, "group_log", "staff", "department")
     return S.operator_rank(group_log, staff, department, since, types, k)
 
 
 def department_activity_rollup(spark: SparkSession, tables_dir: str, since: str = S.DEFAULT_SINCE,
                                types=(1, 2)) -> DataFrame:
+    """Groups and distinct operators of active staff per (department, job title), per department and overall."""
     group_log, staff = _t(spark, tables_dir, "group_log", "staff")
     return S.department_rollup(group_log, staff, since, types)
 
 
 def staff_role_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role assignments counted by (badge, gender), by badge and by gender."""
     staff_role, staff = _t(spark, tables_dir, "staff_role", "staff")
     return S.role_counts(staff_role, staff)
 
 
 def role_holders_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct staff and active staff holding each role in each department."""
     staff_role, staff, department = _t(spark, tables_dir, "staff_role", "staff", "department")
     return S.role_holders(staff_role, staff, department)
 
 
 def operator_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operator ids logged under two or more distinct names, with the names and row count."""
     group_log, campaign_log = _t(spark, tables_dir, "group_log", "campaign_log")
     return S.name_variants(group_log, campaign_log)
 
 
 def inactive_operators(spark: SparkSession, tables_dir: str, since: str = S.DEFAULT_SINCE) -> DataFrame:
+    """Active staff who created no group and started no campaign since ``since``."""
     staff, group_log, campaign_log = _t(spark, tables_dir, "staff", "group_log", "campaign_log")
     return S.inactive(staff, group_log, campaign_log, since)
 
 
 def orphan_operator_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows whose operator id is not a staff id, per log and operator, with first and last time."""
     group_log, campaign_log, staff = _t(spark, tables_dir, "group_log", "campaign_log", "staff")
     return S.orphan_activity(group_log, campaign_log, staff)
 
 
 def staff_activity_combined(spark: SparkSession, tables_dir: str, since: str = S.DEFAULT_SINCE) -> DataFrame:
+    """Groups created and distinct campaigns started since ``since`` per staff or operator id."""
     staff, group_log, campaign_log = _t(spark, tables_dir, "staff", "group_log", "campaign_log")
     return S.activity_combined(staff, group_log, campaign_log, since)
 
 
 def group_size_with_creator(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Each group's distinct members on the day next to its definition, creator and the creator's department."""
     membership, group_log, staff, department = _t(spark, tables_dir, "membership", "group_log", "staff",
                                                   "department")
     return S.group_size_with_creator(select_cohort(membership, day, None), group_log, staff, department)

@@ -16,6 +16,7 @@ def _lines(spark, tables_dir):
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each space-separated token over all lines (case and punctuation kept)."""
     return X.token_count(_lines(spark, tables_dir))
 
 
@@ -25,19 +26,23 @@ def count_matching_lines_in_files(spark: SparkSession, text_path: str, needles=(
 
 
 def word_frequency_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and lines of each NFC, lower-cased word."""
     return X.word_frequency(_lines(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent normalised words over all lines, ties kept."""
     return X.top_words(_lines(spark, tables_dir), k)
 
 
 def top_words_approx(spark: SparkSession, tables_dir: str, support: float = 0.001,
                      error: float = 0.0005) -> DataFrame:
+    """Frequent normalised words with estimated counts, found in one pass over the text."""
     return X.frequent_words_approx(_lines(spark, tables_dir), support, error)
 
 
 def line_stats_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines, blank lines, whitespace-separated words, longest line, last line number."""
     return X.line_stats(_lines(spark, tables_dir))
 
 

@@ -49,6 +49,7 @@ INGEST_SCHEMA = _schema(("user_id", T.LongType()), ("group_id", T.LongType()), (
 
 
 def membership_table(spark: SparkSession, root: str) -> IncrementalTable:
+    """The incremental clean membership table under ``root``."""
     return IncrementalTable(spark, root, INGEST_SCHEMA, INGEST_SCHEMA, "dt", collapse_deliveries)
 
 
@@ -192,30 +193,36 @@ def _run_once(spark, tables_dir, table_name, starter, purpose):
 
 
 def membership_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Membership ingested as a stream into a clean day-partitioned table."""
     return _run_once(spark, tables_dir, "membership", start_membership_ingest, "membership_stream") \
         .select("dt", "user_id", "group_id", "group_key", "loaded_at")
 
 
 def group_size_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct members per (day, group key), maintained from membership as a stream."""
     return _run_once(spark, tables_dir, "membership", start_group_size, "group_size_stream") \
         .select("dt", "group_key", "members")
 
 
 def phone_log_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per (hour, action), maintained from the phone log as a stream."""
     return _run_once(spark, tables_dir, "phone_log", start_phone_counts, "phone_stream") \
         .select("window_start", "action", "events")
 
 
 def campaign_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every campaign, maintained from the campaign log as a stream."""
     return _run_once(spark, tables_dir, "campaign_log", start_campaign_status, "campaign_status_stream") \
         .select(*LOG_COLUMNS)
 
 
 def campaign_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct campaigns per (start hour, business type), maintained from the campaign log as a stream."""
     return _run_once(spark, tables_dir, "campaign_log", start_campaign_hourly, "campaign_hourly_stream") \
         .select("window_start", "business_type", "campaigns")
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space-separated token counts, maintained from the text lines as a stream."""
     return _run_once(spark, tables_dir, "text_lines", start_word_count, "word_count_stream") \
         .select("word", "cnt")
