@@ -42,6 +42,12 @@ def _hour(col: str):
     return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
 
 
+def _month(col: str):
+    """Partition value of an hourly result row: its month.  Hour-keyed tables are small,
+    so a month is partition enough, and late rows still land in their own month."""
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
 # -- membership ingest ---------------------------------------------------------------------------
 
 INGEST_SCHEMA = _schema(("user_id", T.LongType()), ("group_id", T.LongType()), ("group_key", T.StringType()),
@@ -96,20 +102,20 @@ def start_group_size(spark: SparkSession, source: str, root: str, checkpoint: st
 # -- hourly phone events per action ------------------------------------------------------------------
 
 PHONE_DELTA = _schema(("window_start", _TS), ("action", T.StringType()), ("events", T.LongType()),
-                      ("day", T.DateType()))
+                      ("month", T.StringType()))
 
 
 def start_phone_counts(spark: SparkSession, source: str, root: str, checkpoint: str,
                        trigger_once: bool = True, max_files: int = 1):
     """Events per (hour of log_time, action), whatever the arrival order."""
     table = IncrementalTable(
-        spark, root, PHONE_DELTA, PHONE_DELTA, "day",
-        lambda d: d.groupBy("day", "window_start", "action").agg(F.sum("events").alias("events")))
+        spark, root, PHONE_DELTA, PHONE_DELTA, "month",
+        lambda d: d.groupBy("month", "window_start", "action").agg(F.sum("events").alias("events")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hourly = batch.groupBy(_hour("log_time").alias("window_start"), "action") \
             .agg(F.count(F.lit(1)).alias("events"))
-        table.apply(hourly.withColumn("day", F.to_date("window_start")), batch_id)
+        table.apply(hourly.withColumn("month", _month("window_start")), batch_id)
 
     return table, run_available(file_stream(spark, source, "phone_log", max_files), handle, checkpoint,
                                 trigger_once)
@@ -141,23 +147,23 @@ def start_campaign_status(spark: SparkSession, source: str, root: str, checkpoin
 # -- distinct campaigns per (hour of start, business type) ------------------------------------------
 
 HOURLY_DELTA = _schema(("window_start", _TS), ("business_type", T.IntegerType()),
-                       ("activity_id", T.LongType()), ("day", T.DateType()))
+                       ("activity_id", T.LongType()), ("month", T.StringType()))
 HOURLY_TABLE = _schema(("window_start", _TS), ("business_type", T.IntegerType()),
-                       ("campaigns", T.LongType()), ("day", T.DateType()))
+                       ("campaigns", T.LongType()), ("month", T.StringType()))
 
 
 def start_campaign_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
                           trigger_once: bool = True, max_files: int = 1):
     """Distinct activities per (hour of execute_start_time, business_type)."""
     table = IncrementalTable(
-        spark, root, HOURLY_DELTA, HOURLY_TABLE, "day",
-        lambda d: d.groupBy("day", "window_start", "business_type")
+        spark, root, HOURLY_DELTA, HOURLY_TABLE, "month",
+        lambda d: d.groupBy("month", "window_start", "business_type")
                    .agg(F.count_distinct("activity_id").alias("campaigns")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("execute_start_time").isNotNull()) \
             .select(_hour("execute_start_time").alias("window_start"), "business_type", "activity_id").distinct()
-        table.apply(rows.withColumn("day", F.to_date("window_start")), batch_id)
+        table.apply(rows.withColumn("month", _month("window_start")), batch_id)
 
     return table, run_available(file_stream(spark, source, "campaign_log", max_files), handle, checkpoint,
                                 trigger_once)
