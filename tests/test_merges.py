@@ -30,3 +30,20 @@ def test_campaign_state_rerun_leaves_table_unchanged(spark):
     first = spark_rows(upsert_campaign_states(spark, states, target))
     again = spark_rows(upsert_campaign_states(spark, states, target))
     assert first == again == spark_rows(states)
+
+
+def test_reloading_a_day_replaces_only_that_partition(spark):
+    from cohortscope.plans.membership import load_membership, read_clean_membership
+    raw = read_table(spark, tables_dir("odd"), "membership")
+    target, quarantine = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp(prefix="bad-")
+    load_membership(raw, target, quarantine)
+    full = spark_rows(read_clean_membership(spark, target))
+    # Reload one day from a subset of its rows: only that day changes.
+    day = raw.where(F.col("dt") == "20260317").limit(5)
+    load_membership(day, target, quarantine)
+    after = read_clean_membership(spark, target)
+    assert after.where(F.col("dt") == "20260317").count() <= 5
+    assert spark_rows(after.where(F.col("dt") != "20260317")) == [r for r in full if r[0] != "20260317"]
+    # A full rerun restores the clean run's table.
+    load_membership(raw, target, quarantine)
+    assert spark_rows(read_clean_membership(spark, target)) == full
