@@ -252,3 +252,17 @@ def row_to_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff name and type packed into one map of text values."""
     return _t(spark, tables_dir, "staff").select("id", text_map("user_name", "user_type").alias("attrs"))
 
+
+
+def requested_key_rows(spark: SparkSession, tables_dir: str, day: str = C.DEFAULT_DAY,
+                       keys=C.DEFAULT_KEYS) -> DataFrame:
+    """Membership rows of the day for each requested key, keys with no rows included.
+
+    The requested keys are a local list distributed as a one-column frame
+    (its size is that of the parameter list) and joined to the day's rows.
+    """
+    wanted = spark.createDataFrame([(str(k),) for k in keys], "group_key string")
+    counts = C.select_cohort(_t(spark, tables_dir, "membership"), day, keys) \
+        .groupBy("group_key").agg(F.count(F.lit(1)).alias("rows"))
+    return wanted.join(counts, "group_key", "left") \
+        .select("group_key", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))

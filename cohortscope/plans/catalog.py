@@ -118,4 +118,5 @@ JOBS = {
     "campaign_creator_daily_snapshot": staff.campaign_creator_daily_snapshot,
     "operator_group_reach": staff.operator_group_reach,
     "cohort_profile_change": cohorts.cohort_profile_change,
+    "from_values": basics.requested_key_rows,
 }
