@@ -26,9 +26,16 @@ def nfc(values: pd.Series) -> pd.Series:
     return values.str.normalize("NFC")
 
 
+def nfc_text(col):
+    """NFC form of a text column.  ASCII text is already in NFC form, so only lines with
+    other characters are sent to Python; the others pass as NULL and are kept as they are."""
+    needs_python = col.rlike(r"[^\x00-\x7F]")
+    return F.coalesce(nfc(F.when(needs_python, col)), col)
+
+
 def normalized_words(value_col: str = "value"):
     """Words of a line: NFC form, lower-cased, maximal runs of letters, marks and digits."""
-    return F.regexp_extract_all(F.lower(nfc(F.col(value_col))), F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(F.lower(nfc_text(F.col(value_col))), F.lit(WORD_PATTERN), 0)
 
 
 def token_count(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -194,3 +194,10 @@ def test_sessions_keep_duplicate_events_together(spark):
     for parts in (1, 3, 7):
         got = sorted((r["session_start"], r["events"]) for r in sessions(log.repartition(parts)).collect())
         assert got == [(t0, 6), (t0 + dt.timedelta(minutes=81), 2)]
+
+
+def test_normalised_words_merge_unicode_forms_and_case(spark):
+    lines = spark.createDataFrame([("f", 1, "Café and café!"), ("f", 2, "THE the 本科, x1"), ("f", 3, "")],
+                                  "path string, line_no int, value string")
+    got = {r["word"]: (r["cnt"], r["lines"]) for r in X.word_frequency(lines).collect()}
+    assert got == {"café": (2, 1), "and": (1, 1), "the": (2, 1), "本科": (1, 1), "x1": (1, 1)}
