@@ -197,7 +197,9 @@ def test_sessions_keep_duplicate_events_together(spark):
 
 
 def test_normalised_words_merge_unicode_forms_and_case(spark):
-    lines = spark.createDataFrame([("f", 1, "Café and café!"), ("f", 2, "THE the 本科, x1"), ("f", 3, "")],
+    decomposed = "cafe\u0301"   # e followed by a combining acute accent
+    lines = spark.createDataFrame([("f", 1, f"Caf\u00e9 and {decomposed}!"), ("f", 2, "THE the 本科, x1"),
+                                   ("f", 3, "")],
                                   "path string, line_no int, value string")
     got = {r["word"]: (r["cnt"], r["lines"]) for r in X.word_frequency(lines).collect()}
-    assert got == {"café": (2, 1), "and": (1, 1), "the": (2, 1), "本科": (1, 1), "x1": (1, 1)}
+    assert got == {"caf\u00e9": (2, 1), "and": (1, 1), "the": (2, 1), "本科": (1, 1), "x1": (1, 1)}
