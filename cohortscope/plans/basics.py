@@ -14,7 +14,7 @@ from cohortscope.functions.columns import label, space_tokens, text_map
 from cohortscope.operators import cohorts as C
 from cohortscope.operators import staff as S
 from cohortscope.plans.staff import catalog_inputs
-from cohortscope.session import checkpoint_root, fresh_dir, fresh_name
+from cohortscope.session import checkpoint_root, ensure_database, fresh_dir, fresh_name
 from cohortscope.sinks.tables import append_table, cached, create_table_like, export, replace_table
 from cohortscope.sources.files import read_json, read_parquet
 from cohortscope.sources.tables import read_table, table_path
@@ -49,7 +49,7 @@ def append_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff appended twice by position to a new table: appends are not idempotent,
     every run adds its rows again."""
     staff = _t(spark, tables_dir, "staff")
-    spark.sql("CREATE DATABASE IF NOT EXISTS results")
+    ensure_database(spark, "results")
     table = f"results.{fresh_name('staff_appended')}"
     create_table_like(spark, table, staff.schema, fresh_dir(spark, "staff_appended"))
     append_table(staff, table)
@@ -61,7 +61,7 @@ def replace_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People (staff id and name) saved twice to one catalog table: the second save
     replaces the first, so the table holds each row once."""
     people = _t(spark, tables_dir, "staff").select("id", F.col("user_name").alias("name"))
-    spark.sql("CREATE DATABASE IF NOT EXISTS results")
+    ensure_database(spark, "results")
     table = f"results.{fresh_name('people')}"
     location = fresh_dir(spark, "people_table")
     replace_table(people, table, location)

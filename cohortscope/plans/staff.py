@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cohortscope.operators import staff as S
 from cohortscope.operators.cohorts import DEFAULT_DAY, select_cohort
-from cohortscope.session import fresh_dir, fresh_name
+from cohortscope.session import ensure_database, fresh_dir, fresh_name
 from cohortscope.sinks.tables import append_table, create_table_like, export, replace_table, \
     write_partitions
 from cohortscope.sources.jdbc import read_jdbc
@@ -42,7 +42,7 @@ def catalog_inputs(spark: SparkSession, tables_dir: str, names: list[str]) -> li
 
 def _ensure_result_table(spark, table, schema, purpose):
     if table is None:
-        spark.sql("CREATE DATABASE IF NOT EXISTS results")
+        ensure_database(spark, "results")
         table = f"results.{fresh_name(purpose)}"
         create_table_like(spark, table, schema, fresh_dir(spark, purpose))
     return table
@@ -192,7 +192,7 @@ def contact_export(spark: SparkSession, tables_dir: str, prefix: str = "小", ta
     ``prefix`` (exact, case-sensitive) as JSON lines to a new folder."""
     (staff,) = _t(spark, tables_dir, "staff")
     if table is None:
-        spark.sql("CREATE DATABASE IF NOT EXISTS results")
+        ensure_database(spark, "results")
         table = f"results.{fresh_name('contacts')}"
     replace_table(staff.select("user_name", "email", "mobile"), table,
                   fresh_dir(spark, "contacts_table"))

@@ -8,7 +8,6 @@ session is not in local mode, it stops with an error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,13 +47,8 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(local_path(path))
+def ensure_database(spark: SparkSession, name: str) -> str:
+    """Create catalog database ``name`` if needed, with its folder under the checkpoint root."""
+    location = f"{checkpoint_root(spark).rstrip('/')}/cohortscope/catalog/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    return name

@@ -129,7 +129,8 @@ def register_catalog_tables(spark: SparkSession, tables_dir: str, names: list[st
     Returns the qualified name of each table.  Existing definitions are
     replaced, the data files are never touched.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    from cohortscope.session import ensure_database
+    ensure_database(spark, database)
     qualified = {}
     for name in names:
         full = f"{database}.{name}"
