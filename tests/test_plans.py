@@ -80,3 +80,19 @@ def test_no_python_in_plans(spark, name):
 def test_nfc_runs_as_arrow_batches(spark):
     text = plan_text(JOBS["word_frequency_normalized"](spark, tables_dir("sf0.001")))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+
+
+def test_cohort_profile_counts_map_side_before_shuffling(spark):
+    text = plan_text(cohorts.cohort_profile(spark, tables_dir("sf0.01")))
+    assert "partial_count" in text and "partial_sum" in text
+
+
+def test_large_sides_are_joined_without_a_forced_broadcast(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("cohort_profile", "cohort_sex_pivot", "cohort_overlap", "phone_log_user_match"):
+            text = plan_text(JOBS[name](spark, tables_dir("sf0.01")))
+            assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
