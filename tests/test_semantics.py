@@ -203,3 +203,13 @@ def test_normalised_words_merge_unicode_forms_and_case(spark):
                                   "path string, line_no int, value string")
     got = {r["word"]: (r["cnt"], r["lines"]) for r in X.word_frequency(lines).collect()}
     assert got == {"caf\u00e9": (2, 1), "and": (1, 1), "the": (2, 1), "本科": (1, 1), "x1": (1, 1)}
+
+
+def test_cached_profile_releases_kept_data(spark):
+    from cohortscope.plans import cohorts as plans
+    from sessions import tables_dir
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    cached = plans.cohort_profile_cached(spark, tables_dir("sf0.001"))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+    plain = plans.cohort_profile(spark, tables_dir("sf0.001"))
+    assert sorted(map(tuple, cached.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
