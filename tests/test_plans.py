@@ -96,3 +96,17 @@ def test_large_sides_are_joined_without_a_forced_broadcast(spark):
             assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text, name
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_partitioned_jdbc_read_returns_every_row(spark):
+    from cohortscope.sources.jdbc import read_jdbc
+    from compare import spark_rows
+    options = {"url": f"jdbc:derby:memory:split{uuid.uuid4().hex[:8]};create=true",
+               "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    staff = read_table(spark, tables_dir("odd"), "staff")
+    write_jdbc(staff, "STAFF", options)
+    whole = read_jdbc(spark, "STAFF", options)
+    split = read_jdbc(spark, "STAFF", {**options, "partitionColumn": "id", "lowerBound": "0",
+                                       "upperBound": "200", "numPartitions": "4"})
+    assert split.rdd.getNumPartitions() == 4
+    assert spark_rows(split) == spark_rows(whole) == spark_rows(staff)
