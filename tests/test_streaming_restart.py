@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortscope.plans import activity, membership, text
@@ -69,3 +70,23 @@ def test_replayed_batch_is_not_counted_twice(spark):
     table.apply(delta, 1)   # a new batch with the same words
     got = {r["word"]: r["cnt"] for r in table.read().collect()}
     assert got == {"a": 4, "b": 2}
+
+
+@pytest.mark.parametrize("table,starter,batch_job,cols", [
+    ("membership", jobs.start_group_size, "group_size", ["dt", "group_key", "members"]),
+    ("phone_log", jobs.start_phone_counts, "phone_counts", ["window_start", "action", "events"]),
+    ("campaign_log", jobs.start_campaign_hourly, "campaign_hourly", ["window_start", "business_type", "campaigns"]),
+])
+def test_other_streams_restart_equal_batch_results(spark, table, starter, batch_job, cols):
+    got = _restart_run(spark, table, starter).select(*cols)
+    raw = read_table(spark, tables_dir("odd"), table)
+    hour = F.date_trunc("hour", F.col("log_time" if table == "phone_log" else "execute_start_time"))
+    want = {
+        "group_size": lambda: raw.groupBy("dt", "group_key").agg(F.count_distinct("user_id").alias("members")),
+        "phone_counts": lambda: raw.groupBy(hour.cast("timestamp_ntz").alias("window_start"), "action")
+                                   .agg(F.count(F.lit(1)).alias("events")),
+        "campaign_hourly": lambda: raw.where(F.col("execute_start_time").isNotNull())
+                                      .groupBy(hour.cast("timestamp_ntz").alias("window_start"), "business_type")
+                                      .agg(F.count_distinct("activity_id").alias("campaigns")),
+    }[batch_job]()
+    assert spark_rows(got) == spark_rows(want.select(*cols))
