@@ -47,3 +47,23 @@ def test_reloading_a_day_replaces_only_that_partition(spark):
     # A full rerun restores the clean run's table.
     load_membership(raw, target, quarantine)
     assert spark_rows(read_clean_membership(spark, target)) == full
+
+
+def test_rerunning_a_day_of_a_snapshot_changes_nothing(spark):
+    from cohortscope.plans.groups import BACKFILL_SCHEMA, cohort_profile_daily_backfill
+    from cohortscope.plans.staff import SNAPSHOT_SCHEMA, group_creator_daily_snapshot
+    SNAPSHOT_COLUMNS = ["day", "operate_user_name", "operate_user_id", "cnt", "dep_id", "dep_name", "jobs_id",
+                        "sta_name"]
+    d = tables_dir("odd")
+    target = tempfile.mkdtemp(prefix="snap-")
+    full = spark_rows(group_creator_daily_snapshot(spark, d, target=target))
+    again = spark_rows(group_creator_daily_snapshot(spark, d, "2026-03-17", "2026-03-17", target=target))
+    assert again == [r for r in full if str(r[0]) == "2026-03-17"]
+    table = spark.read.schema(SNAPSHOT_SCHEMA).parquet(target).select(*SNAPSHOT_COLUMNS)
+    assert spark_rows(table) == full
+
+    target = tempfile.mkdtemp(prefix="backfill-")
+    full = spark_rows(cohort_profile_daily_backfill(spark, d, target=target))
+    cohort_profile_daily_backfill(spark, d, "20260317", "20260317", target=target)
+    table = spark.read.schema(BACKFILL_SCHEMA).parquet(target).select("dt", "group_key", "attribute", "value", "cnt")
+    assert spark_rows(table) == full
