@@ -116,8 +116,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
     keys = SPREAD_KEYS.get(name)
     if keys:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without the RDD API (Spark Connect) read the table as it is.
+            return df
+        if splits < cores:
             df = df.repartition(cores, *keys)
     return df
 
