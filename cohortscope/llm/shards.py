@@ -59,12 +59,13 @@ def assign(docs: DataFrame, shards: int, ranges_per_shard: int = RANGES_PER_SHAR
     def range_of(key: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, key.to_numpy(), "right").astype(np.int32))
 
-    ranged = sized.withColumn("range", range_of("key"))
+    # A text whose copies weigh more than a sixteenth of a shard is dealt out by document; there are few such texts.
     most = max(total / shards / 16, 1)
-    parts = (ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
-             .select("range", F.ceil(F.col("bytes") / F.lit(most)).cast("int").alias("parts")))
-    pieces = ranged.join(F.broadcast(parts), "range").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts")).cast("int")).drop("parts")
+    heavy = (sized.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > most)
+             .select("key", F.ceil(F.col("bytes") / F.lit(most)).cast("int").alias("parts")))
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts")) + 1, F.lit(0)).cast("int")
+    pieces = (sized.join(F.broadcast(heavy), "key", "left")
+              .select("doc_id", "size", "text_crc32", "key", range_of("key").alias("range"), part.alias("part")))
     weights = pieces.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
     heap, rows = [(0, s) for s in range(shards)], [0] * shards
     placed = []
