@@ -2,7 +2,7 @@
 
 ``campaign_log`` is an append-only status log with one to four rows per
 campaign; a campaign's state is its latest row.  State is derived with one
-``max(struct)`` aggregation per activity (partial aggregation, no sort).
+``max(struct)`` aggregation per activity, reduced map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -34,12 +34,21 @@ def latest_state_with_count(log: DataFrame) -> DataFrame:
     return agg.select("activity_id", *[F.col(f"_best.{c}").alias(c) for c in LOG_COLUMNS[1:]], "n_updates")
 
 
-def newer_state(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Upsert rule: per activity keep the greater row of the stored and incoming states."""
-    cols = left.columns
-    both = left.unionByName(right)
-    extra = [c for c in cols if c not in STATE_ORDER and c != "activity_id"]
-    return latest_by(both, "activity_id", STATE_ORDER + extra, cols).select(*cols)
+def merge_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert rule: per activity the greater row of both sides, and the row counts of all batches.
+
+    ``updates`` maps a batch id to the number of rows that the batch had of the activity.  A batch that
+    comes again replaces its own count, so neither repeats nor the order of batches matter.
+    """
+    state = F.struct(*STATE_ORDER)
+    old = stored.select("activity_id", state.alias("_old"), F.col("updates").alias("_before"))
+    new = incoming.select("activity_id", state.alias("_new"), F.col("updates").alias("_now"))
+    none = F.create_map().cast(stored.schema["updates"].dataType)
+    before, now = F.coalesce("_before", none), F.coalesce("_now", none)
+    kept = F.map_filter(before, lambda batch, _: ~F.array_contains(F.map_keys(now), batch))
+    return (old.join(new, "activity_id", "full").withColumn("_best", F.greatest("_old", "_new"))
+            .select("activity_id", *[F.col(f"_best.{c}").alias(c) for c in LOG_COLUMNS[1:]], F.map_concat(kept, now).alias("updates"))
+            .select(*stored.columns))
 
 
 def finished(log: DataFrame) -> DataFrame:
@@ -72,11 +81,10 @@ def daily_by_department(log: DataFrame, staff: DataFrame) -> DataFrame:
     """Campaigns and planned audience per (start day, operator's department, business type)."""
     s = latest_state(log).where(F.col("execute_start_time").isNotNull())
     people = staff.select(F.col("id").alias("operate_user_id"), "dep_id")
-    j = s.join(people, "operate_user_id")
-    return j.groupBy(F.to_date("execute_start_time").alias("day"), "dep_id", "business_type").agg(
-        F.count_distinct("activity_id").alias("campaigns"),
-        F.sum(F.col("target_count").cast("bigint")).alias("audience"),
-    )
+    per_operator = s.groupBy(F.to_date("execute_start_time").alias("day"), "operate_user_id", "business_type").agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum(F.col("target_count").cast("bigint")).alias("audience"))
+    return per_operator.join(people, "operate_user_id").groupBy("day", "dep_id", "business_type").agg(
+        F.sum("campaigns").alias("campaigns"), F.sum("audience").alias("audience"))
 
 
 def push_response(log: DataFrame, membership: DataFrame, profile: DataFrame, phone_log: DataFrame,
@@ -94,7 +102,7 @@ def push_response(log: DataFrame, membership: DataFrame, profile: DataFrame, pho
     members = membership.join(wanted, ["dt", "group_id"], "left_semi") \
         .select("dt", "group_id", "user_id").distinct()
     cm = camps.join(members, ["dt", "group_id"])
-    totals = cm.groupBy("activity_id").agg(F.count(F.lit(1)).alias("members"))
+    totals = members.groupBy("dt", "group_id").agg(F.count(F.lit(1)).alias("members"))
 
     window = F.expr(f"INTERVAL {int(window_hours)} HOURS")
     with_ph = cm.join(user_phones(profile), "user_id")
@@ -107,7 +115,7 @@ def push_response(log: DataFrame, membership: DataFrame, profile: DataFrame, pho
         (F.col("log_time") >= F.col("execute_start_time")) & (F.col("log_time") < F.col("_end")))
     responders = hits.select("activity_id", "user_id").distinct().groupBy("activity_id") \
         .agg(F.count(F.lit(1)).alias("responders"))
-    out = camps.join(totals, "activity_id", "left").join(responders, "activity_id", "left")
+    out = camps.join(totals, ["dt", "group_id"], "left").join(responders, "activity_id", "left")
     m = F.coalesce(F.col("members"), F.lit(0).cast("bigint"))
     r = F.coalesce(F.col("responders"), F.lit(0).cast("bigint"))
     return out.select("activity_id", "group_id", "dt", m.alias("members"), r.alias("responders"),

@@ -25,14 +25,18 @@ def parse(raw: DataFrame, value_col: str = "value") -> DataFrame:
     tells whether it was a JSON string.  ``city``/``state``: nested address fields.
     """
     trimmed = F.expr(f"trim(BOTH '{JSON_SPACE}' FROM {value_col})")
-    v = F.expr(f"try_parse_json(trim(BOTH '{JSON_SPACE}' FROM {value_col}))")
-    df = raw.withColumn("_trimmed", trimmed).withColumn("_v", v)
-    is_record = (F.col("_v").isNotNull() & F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}")
-                 & F.expr("schema_of_variant(_v)").startswith("OBJECT"))
+    # The parser ignores what follows the first value.  A line is one object only if it parses
+    # both as the single element of an array and as the value of a field.
+    df = (raw.withColumn("_trimmed", trimmed)
+          .withColumn("_list", F.expr("try_parse_json(concat('[', _trimmed, ']'))"))
+          .withColumn("_field", F.expr("try_parse_json(concat('{\"r\":', _trimmed, '}'))"))
+          .withColumn("_v", F.expr("try_variant_get(_list, '$[0]', 'variant')")))
+    is_record = F.coalesce(F.col("_field").isNotNull() & F.expr("try_variant_get(_list, '$[1]', 'variant')").isNull()
+                           & F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     id_type = F.expr("schema_of_variant(variant_get(_v, '$.id'))")
     id_text = F.expr("try_variant_get(_v, '$.id', 'string')")
     id_value = (F.when(id_type.isin(INTEGER_TYPES), F.expr("try_variant_get(_v, '$.id', 'bigint')"))
-                 .when((id_type == "STRING") & id_text.rlike("^[0-9]+$"), F.expr("try_cast(try_variant_get(_v, '$.id', 'string') AS BIGINT)")))
+                 .when((id_type == "STRING") & id_text.rlike(r"^[0-9]+\z"), F.expr("try_cast(try_variant_get(_v, '$.id', 'string') AS BIGINT)")))
     name_type = F.expr("schema_of_variant(variant_get(_v, '$.name'))")
     return df.select(
         "*",
@@ -80,6 +84,11 @@ def names_with_prefix(raw: DataFrame, prefix: str, label: str) -> DataFrame:
     return recs.select(F.concat(F.lit(label), F.col("name")).alias("text"))
 
 
+def record_type(raw: DataFrame) -> str | None:
+    """The merged type of all records as text."""
+    return parse(raw).where("is_record").agg(F.expr("schema_of_variant_agg(_v)")).first()[0]
+
+
 def field_report(raw: DataFrame) -> DataFrame:
     """The inferred schema of the records, one row per field path.
 

@@ -68,11 +68,11 @@ def department_rollup(group_log: DataFrame, staff: DataFrame, since: str = DEFAU
                       types=(1, 2)) -> DataFrame:
     """Groups and distinct operators per (department, job title), per department and overall."""
     people = active_staff(staff).select(F.col("id").alias("operate_user_id"), "dep_id", "jobs_id")
-    rows = groups_since(group_log, since, types).select("operate_user_id").join(people, "operate_user_id")
-    agg = rows.rollup("dep_id", "jobs_id").agg(
+    per_operator = groups_since(group_log, since, types).groupBy("operate_user_id").agg(F.count(F.lit(1)).alias("_n"))
+    agg = per_operator.join(people, "operate_user_id").rollup("dep_id", "jobs_id").agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("groups"),
-        F.count_distinct("operate_user_id").alias("operators"),
+        F.sum("_n").alias("groups"),
+        F.count(F.lit(1)).alias("operators"),
     )
     level = F.when(F.col("_g") == 0, "dep_job").when(F.col("_g") == 1, "dep").otherwise("all")
     return agg.select(level.alias("level"), "dep_id", "jobs_id", "groups", "operators")
@@ -176,20 +176,21 @@ def inactive(staff: DataFrame, group_log: DataFrame, campaign_log: DataFrame,
     """Active staff with no group created and no campaign started since ``since``."""
     busy = group_log.where(F.col("created") >= ts(since)).select(F.col("operate_user_id").alias("id")) \
         .unionByName(campaign_log.where(F.col("execute_start_time") >= ts(since))
-                     .select(F.col("operate_user_id").alias("id")))
+                     .select(F.col("operate_user_id").alias("id"))).distinct()
     return active_staff(staff).join(busy, "id", "left_anti").select("id", "user_name", "dep_id")
 
 
 def orphan_activity(group_log: DataFrame, campaign_log: DataFrame, staff: DataFrame) -> DataFrame:
     """Log rows whose operator id is not a staff id, per log and operator."""
-    ids = staff.select(F.col("id").alias("operate_user_id"))
+    # An anti join would be moved below the aggregation, where a busy operator still has all its rows.
+    ids = staff.select(F.col("id").alias("operate_user_id"), F.lit(True).alias("_known"))
     rows = (group_log.select(F.lit("group_log").alias("source"), "operate_user_id", F.col("created").alias("t"))
             .unionByName(campaign_log.select(F.lit("campaign_log").alias("source"), "operate_user_id",
                                              F.col("updated_at").alias("t"))))
-    return (rows.join(ids, "operate_user_id", "left_anti")
-                .groupBy("source", "operate_user_id")
-                .agg(F.count(F.lit(1)).alias("rows"), F.min("t").alias("first_seen"),
-                     F.max("t").alias("last_seen")))
+    return (rows.groupBy("source", "operate_user_id")
+                .agg(F.count(F.lit(1)).alias("rows"), F.min("t").alias("first_seen"), F.max("t").alias("last_seen"))
+                .join(ids, "operate_user_id", "left").where(F.col("_known").isNull())
+                .select("source", "operate_user_id", "rows", "first_seen", "last_seen"))
 
 
 def activity_combined(staff: DataFrame, group_log: DataFrame, campaign_log: DataFrame,

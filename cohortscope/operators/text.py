@@ -57,21 +57,23 @@ def matching_lines(lines: DataFrame, needles, value_col: str = "value") -> DataF
                               ).alias("needle", "lines"))
 
 
-def word_frequency(lines: DataFrame, row_key=("path", "line_no")) -> DataFrame:
+def word_frequency(lines: DataFrame) -> DataFrame:
     """Occurrences of each normalised word and the number of lines holding it.
 
-    Counted per (line, word) first, then per word; ``row_key`` identifies a line.
+    Each line gives one entry per occurrence and one per distinct word, so the only
+    shuffle is on the word, after a map-side sum.
     """
-    per_line = (lines.select(*row_key, F.explode(normalized_words()).alias("word"))
-                     .groupBy(*row_key, "word").agg(F.count(F.lit(1)).alias("_n")))
-    return per_line.groupBy("word").agg(F.sum("_n").alias("cnt"), F.count(F.lit(1)).alias("lines"))
+    words = lines.select(normalized_words().alias("words"))
+    entry = lambda n, line: lambda w: F.struct(w.alias("word"), F.lit(n).alias("n"), F.lit(line).alias("line"))
+    entries = F.concat(F.transform("words", entry(1, 0)), F.transform(F.array_distinct("words"), entry(0, 1)))
+    return words.select(F.inline(entries)).groupBy("word").agg(F.sum("n").alias("cnt"), F.sum("line").alias("lines"))
 
 
 def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent normalised words, ties at the boundary kept."""
     from cohortscope.operators.phones import top_k_with_ties
-    freq = word_frequency(lines).select("word", "cnt")
-    return top_k_with_ties(freq, [], "cnt", k).select("word", "cnt", "rank")
+    counts = lines.select(F.explode(normalized_words()).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return top_k_with_ties(counts, [], "cnt", k).select("word", "cnt", "rank")
 
 
 def _misra_gries(capacity: int):

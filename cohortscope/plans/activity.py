@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortscope.operators import campaigns as CA
 from cohortscope.operators import phones as PH
-from cohortscope.operators.campaigns import latest_state_with_count, newer_state
+from cohortscope.operators.campaigns import LOG_COLUMNS, latest_state_with_count, merge_states
 from cohortscope.session import fresh_dir
 from cohortscope.sinks.tables import VersionedTable
 from cohortscope.sources.tables import read_table
@@ -52,19 +53,24 @@ def group_daily_active_members(spark: SparkSession, tables_dir: str) -> DataFram
     return PH.active_members(membership, profile, log)
 
 
-def upsert_campaign_states(spark: SparkSession, states: DataFrame, target: str) -> DataFrame:
-    """Upsert campaign states into the activity-keyed table at ``target``: newer rows
-    replace older ones, new activities are inserted, a rerun changes nothing."""
+def upsert_campaign_log(spark: SparkSession, log: DataFrame, target: str, batch: str = "all") -> DataFrame:
+    """Merge a batch of status rows into the activity-keyed table at ``target``; returns the table.
+
+    ``batch`` names the rows: the same batch may come again without being counted
+    twice, and any split of a log into batches, in any order, gives the table of the whole log.
+    """
+    states = latest_state_with_count(log)
+    states = states.select(*LOG_COLUMNS, F.create_map(F.lit(batch), "n_updates").alias("updates"))
     table = VersionedTable(spark, target, states.schema)
-    table.merge(states, newer_state)
-    return table.current()
+    table.merge(states, merge_states)
+    count = F.aggregate(F.map_values("updates"), F.lit(0).cast("long"), lambda total, n: total + n)
+    return table.current().select(*LOG_COLUMNS, count.alias("n_updates"))
 
 
 def campaign_latest_status(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Current state of every campaign with its number of status rows, upserted into a table."""
     (log,) = _t(spark, tables_dir, "campaign_log")
-    return upsert_campaign_states(spark, latest_state_with_count(log),
-                                  target or fresh_dir(spark, "campaign_state"))
+    return upsert_campaign_log(spark, log, target or fresh_dir(spark, "campaign_state"))
 
 
 def campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,20 +19,19 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
     T.StructField("dt", T.StringType()),
 ])
-QUARANTINE_SCHEMA = T.StructType([f for f in SCHEMAS["membership"].fields if f.name != "dt"] + [
-    T.StructField("reason", T.StringType()), T.StructField("dt", T.StringType())])
 
 
 def load_membership(raw: DataFrame, target: str, quarantine: str) -> None:
     """Write good rows, one per (dt, user, group, key) with the earliest load time, into
     ``target`` partitioned by dt, and bad rows with a reason into ``quarantine``.
 
-    Only the partitions present in ``raw`` are replaced, so reloading a day is
-    idempotent and a stopped load is repaired by running it again.
+    In both tables the days present in ``raw``, and no others, are replaced, so reloading
+    a day is idempotent and a stopped load is repaired by running it again.
     """
+    days = [row.dt for row in raw.select("dt").distinct().collect()]
     good, bad = M.split_good_bad(raw)
-    write_partitions(M.collapse_deliveries(good), target, ["dt"])
-    write_partitions(bad, quarantine, ["dt"])
+    write_partitions(M.collapse_deliveries(good), target, ["dt"], days)
+    write_partitions(bad, quarantine, ["dt"], days)
 
 
 def read_clean_membership(spark: SparkSession, target: str) -> DataFrame:
@@ -68,7 +67,7 @@ def group_daily_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_daily_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct members of every group on every day (HyperLogLog++, within 5%)."""
+    """Estimated distinct members of every group on every day (sketches, within 5%)."""
     return M.daily_sizes_approx(read_table(spark, tables_dir, "membership"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,17 @@ def people_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_name_search(spark: SparkSession, tables_dir: str, prefix: str = "王", label: str = "Name: ",
-                     export_path: str | None = None) -> DataFrame:
-    """Label the names starting with ``prefix``; report the records' schema and export
-    every record's name as JSON lines to a new folder."""
+                     export_path: str | None = None,
+                     on_schema: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Label the names starting with ``prefix`` and export every record's name as JSON lines to a new folder.
+
+    The schema of the records, one row per field path, goes to ``on_schema``; without it, its text is logged.
+    """
     raw = _raw(spark, tables_dir)
-    schema = P.field_report(raw).orderBy("field").collect()
-    log.info("people record schema: %s", ", ".join(f"{r['field']}: {r['type']}" for r in schema))
+    if on_schema:
+        on_schema(P.field_report(raw))
+    else:
+        log.info("people record schema: %s", P.record_type(raw))
     names = P.parse(raw).where("is_record").select(
         F.when(F.col("name_is_text"), F.col("name")).alias("name"))
     export(names, "json", export_path or fresh_dir(spark, "people_names"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +78,12 @@ def campaign_creator_report(spark: SparkSession, tables_dir: str, since: str = S
     return report
 
 
+def days_between(first_day: str, last_day: str) -> list[str]:
+    """All days of a range, both ends included, as yyyy-MM-dd."""
+    first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    return [str(first + timedelta(n)) for n in range((last - first).days + 1)]
+
+
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("operate_user_name", T.StringType()),
     T.StructField("operate_user_id", T.LongType()),
@@ -102,7 +110,7 @@ def group_creator_daily_snapshot(spark: SparkSession, tables_dir: str, first_day
     snap = S.daily_creator_snapshot(group_log, staff, department, job_title, first_day, last_day,
                                     types, window_days)
     target = target or fresh_dir(spark, "group_creator_daily_snapshot")
-    write_partitions(snap, target, ["day"])
+    write_partitions(snap, target, ["day"], days_between(first_day, last_day))
     back = spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
     return back.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))) \
         .select("day", "operate_user_name", "operate_user_id", "cnt", "dep_id", "dep_name", "jobs_id",
@@ -173,11 +181,15 @@ def group_size_with_creator(spark: SparkSession, tables_dir: str, day: str = DEF
 
 
 def active_staff_summary(spark: SparkSession, jdbc_options: dict, table: str = "staff",
-                         n: int = 200) -> DataFrame:
+                         n: int = 200, on_count: Callable[[int], None] | None = None) -> DataFrame:
     """Active staff among the first ``n`` rows by id of a database table read over JDBC,
-    each with a text label and a name/type map; logs how many were kept."""
+    each with a text label and a name/type map; their number goes to ``on_count``, or else to the log."""
     summary = S.active_summary(read_jdbc(spark, table, jdbc_options), n)
-    log.info("active staff among the first %d rows: %d", n, summary.count())
+    kept = summary.count()
+    if on_count:
+        on_count(kept)
+    else:
+        log.info("active staff among the first %d rows: %d", n, kept)
     return summary
 
 
@@ -228,7 +240,7 @@ def campaign_creator_daily_snapshot(spark: SparkSession, tables_dir: str, first_
     snap = S.daily_campaign_snapshot(campaign_log, staff, department, first_day, last_day,
                                      business_type, window_days)
     target = target or fresh_dir(spark, "campaign_creator_daily_snapshot")
-    write_partitions(snap, target, ["day"])
+    write_partitions(snap, target, ["day"], days_between(first_day, last_day))
     back = spark.read.schema(CAMPAIGN_SNAPSHOT_SCHEMA).parquet(target)
     return back.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))) \
         .select("day", "operate_user_id", "operate_user_name", "cnt", "dep_id", "dep_name")

@@ -6,8 +6,8 @@ Write semantics follow what the jobs need:
   so a rerun appends again (reports are an append-only history).
 * ``replace_table`` creates or replaces a catalog table.
 * ``export`` writes a new folder and fails if it exists (no silent overwrite).
-* ``write_partitions`` replaces only the partitions present in the data
-  (dynamic partition overwrite), so reloading a day is idempotent and a job
+* ``write_partitions`` replaces only the partitions present in the data or named
+  by the caller (dynamic partition overwrite), so reloading a day is idempotent and a job
   stopped midway can simply be rerun.
 * ``VersionedTable`` keeps a key-merged table as immutable versions; a merge
   writes version n+1 from version n plus the incoming rows and never rewrites
@@ -17,6 +17,7 @@ Write semantics follow what the jobs need:
 from __future__ import annotations
 
 import contextlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -60,18 +61,38 @@ def export(df: DataFrame, fmt: str, path: str) -> None:
     df.write.mode("errorifexists").format(fmt).save(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions that ``df`` holds rows for; keep all others.
+def _files(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files in a folder; empty if there is none."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {status.getPath().getName() for status in fs.listStatus(path)} if fs.exists(path) else set()
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], replaced: Iterable[str] = ()) -> None:
+    """Replace only the partitions that ``df`` holds rows for, and those listed; keep all others.
+
+    ``replaced`` lists values of the single partition column that this write covers: a
+    partition among them that gets no rows is emptied, so a rerun leaves no stale ones.
 
     Rows are rebalanced on the partition columns first: adaptive execution
     splits a large partition (one busy day) over several tasks and merges
     small ones, so each partition gets a few files of the advisory size
     instead of one file per task.
     """
+    spark = df.sparkSession
+    name = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    folders = [f"{path.rstrip('/')}/{name(partition_by[0], value)}" for value in replaced]
+    before = {folder: files for folder in folders if (files := _files(spark, folder))}
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
+    # Every write makes new file names: a partition with the old ones got no rows.
+    nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
+    for folder, files in before.items():
+        if _files(spark, folder) == files:
+            nothing.write.mode("overwrite").parquet(folder)
 
 
 class VersionedTable:

@@ -3,22 +3,24 @@
 ``IncrementalTable`` is the sink behind ``foreachBatch``:
 
 1. The micro-batch is reduced (partial counts, distinct keys or best rows) and
-   written to ``<root>/deltas/<part>=<p>/batch=<id>``.  Writing is a
-   partition overwrite keyed by the batch id, so when Spark replays a batch
-   after a failure the replay replaces its own earlier output and nothing is
+   merged with the state of the partitions it touches, which is one folded
+   table per partition, not the list of all earlier batches.
+2. The new state goes to the slot of the partition that does not hold the state it was made
+   from, marked with the batch id.  When Spark replays a batch after a failure, the replay starts
+   from the state before that batch and replaces its own earlier output, so nothing is
    counted twice.  The source offsets live in the query checkpoint, so a
    restart resumes after the last committed batch and nothing is lost.
-2. The result partitions the batch touched are recomputed from all deltas of
-   those partitions and replaced in ``<root>/table`` (partition overwrite).
+3. The result partitions are derived from the new state and replaced in ``<root>/table``.
 
 Late rows need no special handling: whatever their event time, they land in
-the delta of their partition and the partition is recomputed.
+the state of their partition and its result is renewed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,56 +28,78 @@ from pyspark.sql import types as T
 from cohortscope.sinks.tables import write_partitions
 
 
+def stored_setting(spark: SparkSession, root: str, name: str, value: int) -> int:
+    """A number fixed when the table at ``root`` was first written; ``value`` if that is now."""
+    path = f"{root.rstrip('/')}/settings/{name}"
+    spark.createDataFrame([(value,)], "value int").write.mode("ignore").parquet(path)
+    return spark.read.schema("value int").parquet(path).first()[0]
+
+
 class IncrementalTable:
-    def __init__(self, spark: SparkSession, root: str, delta_schema: T.StructType,
-                 table_schema: T.StructType, part: str,
-                 reduce_fn: Callable[[DataFrame], DataFrame]):
-        """``delta_schema`` and ``table_schema`` both include the partition column ``part``;
-        ``reduce_fn`` turns all deltas of some partitions into their result rows."""
+    def __init__(self, spark: SparkSession, root: str, state_schema: T.StructType,
+                 table_schema: T.StructType, part: str, merge_fn: Callable[[DataFrame], DataFrame],
+                 result_fn: Callable[[DataFrame], DataFrame] = lambda state: state):
+        """``state_schema`` and ``table_schema`` both include the partition column ``part``.
+
+        ``merge_fn`` folds state rows of any number of batches into the rows of one state;
+        ``result_fn`` turns a state into its result rows.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
-        self.delta_schema = delta_schema
+        self.state_schema = state_schema
         self.table_schema = table_schema
         self.part = part
-        self.reduce_fn = reduce_fn
+        self.merge_fn = merge_fn
+        self.result_fn = result_fn
 
     @property
-    def deltas_path(self) -> str:
-        return f"{self.root}/deltas"
+    def state_path(self) -> str:
+        return f"{self.root}/state"
 
     @property
     def table_path(self) -> str:
         return f"{self.root}/table"
 
-    def _deltas(self) -> DataFrame:
-        schema = T.StructType(self.delta_schema.fields + [T.StructField("batch", T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.deltas_path)
+    def _state(self) -> DataFrame:
+        added = [T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())]
+        return _read(self.spark, T.StructType(self.state_schema.fields + added), self.state_path)
 
     def apply(self, delta: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch's reduced rows and refresh the partitions they touch."""
-        names = [f.name for f in self.delta_schema.fields]
+        """Merge one micro-batch's reduced rows and refresh the partitions they touch."""
+        names = [f.name for f in self.state_schema.fields]
+        key = F.col(self.part)
         kept = delta.select(*names).persist()
         try:
             touched = [r[0] for r in kept.select(self.part).distinct().collect()]
             if not touched:
                 return
-            write_partitions(kept.withColumn("batch", F.lit(batch_id).cast("long")),
-                             self.deltas_path, [self.part, "batch"])
+            wanted = key.isin([v for v in touched if v is not None]) | (key.isNull() if None in touched else F.lit(False))
+            earlier = self._state().where(wanted & (F.col("batch") < batch_id))
+            last = F.broadcast(earlier.groupBy(key.alias("_part")).agg(F.max(F.struct("batch", "slot")).alias("_last")))
+            base = earlier.join(last, key.eqNullSafe(F.col("_part")) & (F.col("slot") == F.col("_last.slot")), "left_semi")
+            merged = self.merge_fn(base.select(*names).unionByName(kept))
+            slots = merged.join(last, key.eqNullSafe(F.col("_part")), "left").select(
+                *names, F.lit(batch_id).cast("long").alias("batch"), F.coalesce(1 - F.col("_last.slot"), F.lit(0)).alias("slot"))
+            write_partitions(slots, self.state_path, [self.part, "slot"])
         finally:
             kept.unpersist()
-        fresh = self._deltas().where(F.col(self.part).isin(touched)).drop("batch")
-        result = self.reduce_fn(fresh)
-        write_partitions(result.select(*[f.name for f in self.table_schema.fields]),
+        state = self._state().where(wanted & (F.col("batch") == batch_id)).select(*names)
+        write_partitions(self.result_fn(state).select(*[f.name for f in self.table_schema.fields]),
                          self.table_path, [self.part])
 
     def read(self) -> DataFrame:
         """The current result table (empty before the first non-empty batch)."""
-        try:
-            return self.spark.read.schema(self.table_schema).parquet(self.table_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], self.table_schema)
+        return _read(self.spark, self.table_schema, self.table_path)
+
+
+def _read(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """A Parquet table, or no rows if it is not there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
+        return spark.createDataFrame([], schema)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True,

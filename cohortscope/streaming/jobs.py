@@ -22,16 +22,19 @@ from cohortscope.session import fresh_dir
 from cohortscope.sinks.tables import write_partitions
 from cohortscope.sources.files import stream_glob
 from cohortscope.sources.tables import SCHEMAS, table_path
-from cohortscope.streaming.incremental import IncrementalTable, run_available
+from cohortscope.streaming.incremental import IncrementalTable, run_available, stored_setting
 
 _TS = T.TimestampNTZType()
-WORD_BUCKETS = 64
+BUCKETS = 64
 
 
-def file_stream(spark: SparkSession, source: str, table: str, max_files: int = 1) -> DataFrame:
-    """A stream of the Parquet files at ``source`` read with the table's declared schema."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
-            .parquet(source))
+def file_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files at ``source`` read with the table's declared schema.
+
+    A micro-batch takes all new files unless ``max_files`` sets a limit.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
 
 
 def _schema(*fields) -> T.StructType:
@@ -39,7 +42,8 @@ def _schema(*fields) -> T.StructType:
 
 
 def _hour(col: str):
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
+    """Start of the hour, without a detour through the session's time zone."""
+    return F.expr(f"cast(to_date({col}) AS timestamp_ntz) + make_dt_interval(0, hour({col}))")
 
 
 def _month(col: str):
@@ -60,7 +64,7 @@ def membership_table(spark: SparkSession, root: str) -> IncrementalTable:
 
 
 def start_membership_ingest(spark: SparkSession, source: str, root: str, checkpoint: str,
-                            trigger_once: bool = True, max_files: int = 1):
+                            trigger_once: bool = True, max_files: int | None = None):
     """Good rows -> one row per (dt, user, group, key) with the earliest load time, in a
     table partitioned by dt; bad rows with a reason -> ``<root>/quarantine``."""
     table = membership_table(spark, root)
@@ -86,10 +90,10 @@ GROUP_SIZE_TABLE = _schema(("group_key", T.StringType()), ("members", T.LongType
 
 
 def start_group_size(spark: SparkSession, source: str, root: str, checkpoint: str,
-                     trigger_once: bool = True, max_files: int = 1):
+                     trigger_once: bool = True, max_files: int | None = None):
     """Distinct members per (dt, group_key as stored); repeats and late rows counted once."""
     table = IncrementalTable(
-        spark, root, GROUP_SIZE_DELTA, GROUP_SIZE_TABLE, "dt",
+        spark, root, GROUP_SIZE_DELTA, GROUP_SIZE_TABLE, "dt", DataFrame.distinct,
         lambda d: d.groupBy("dt", "group_key").agg(F.count_distinct("user_id").alias("members")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +110,7 @@ PHONE_DELTA = _schema(("window_start", _TS), ("action", T.StringType()), ("event
 
 
 def start_phone_counts(spark: SparkSession, source: str, root: str, checkpoint: str,
-                       trigger_once: bool = True, max_files: int = 1):
+                       trigger_once: bool = True, max_files: int | None = None):
     """Events per (hour of log_time, action), whatever the arrival order."""
     table = IncrementalTable(
         spark, root, PHONE_DELTA, PHONE_DELTA, "month",
@@ -124,7 +128,6 @@ def start_phone_counts(spark: SparkSession, source: str, root: str, checkpoint:
 # -- current campaign state ----------------------------------------------------------------------------
 
 STATE_SCHEMA = T.StructType(SCHEMAS["campaign_log"].fields + [T.StructField("bucket", T.IntegerType())])
-STATE_BUCKETS = 64
 
 
 def _best_rows(d: DataFrame) -> DataFrame:
@@ -132,12 +135,16 @@ def _best_rows(d: DataFrame) -> DataFrame:
 
 
 def start_campaign_status(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          trigger_once: bool = True, max_files: int = 1):
-    """Per activity the winning status row; an older row never replaces a newer one."""
+                          trigger_once: bool = True, max_files: int | None = None, buckets: int = BUCKETS):
+    """Per activity the winning status row; an older row never replaces a newer one.
+
+    ``buckets`` is the number of partitions of a new table; an existing one keeps its own.
+    """
+    buckets = stored_setting(spark, root, "buckets", buckets)
     table = IncrementalTable(spark, root, STATE_SCHEMA, STATE_SCHEMA, "bucket", _best_rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("activity_id"), F.lit(STATE_BUCKETS)).cast("int"))
+        keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("activity_id"), F.lit(buckets)).cast("int"))
         table.apply(_best_rows(keyed), batch_id)
 
     return table, run_available(file_stream(spark, source, "campaign_log", max_files), handle, checkpoint,
@@ -153,10 +160,10 @@ HOURLY_TABLE = _schema(("window_start", _TS), ("business_type", T.IntegerType())
 
 
 def start_campaign_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          trigger_once: bool = True, max_files: int = 1):
+                          trigger_once: bool = True, max_files: int | None = None):
     """Distinct activities per (hour of execute_start_time, business_type)."""
     table = IncrementalTable(
-        spark, root, HOURLY_DELTA, HOURLY_TABLE, "month",
+        spark, root, HOURLY_DELTA, HOURLY_TABLE, "month", DataFrame.distinct,
         lambda d: d.groupBy("month", "window_start", "business_type")
                    .agg(F.count_distinct("activity_id").alias("campaigns")))
 
@@ -175,15 +182,19 @@ WORD_DELTA = _schema(("word", T.StringType()), ("cnt", T.LongType()), ("bucket",
 
 
 def start_word_count(spark: SparkSession, source: str, root: str, checkpoint: str,
-                     trigger_once: bool = True, max_files: int = 1):
-    """Token counts of the lines received so far (same tokens as ``word_count``)."""
+                     trigger_once: bool = True, max_files: int | None = None, buckets: int = BUCKETS):
+    """Token counts of the lines received so far (same tokens as ``word_count``).
+
+    ``buckets`` is the number of partitions of a new table; an existing one keeps its own.
+    """
+    buckets = stored_setting(spark, root, "buckets", buckets)
     table = IncrementalTable(spark, root, WORD_DELTA, WORD_DELTA, "bucket",
                              lambda d: d.groupBy("bucket", "word").agg(F.sum("cnt").alias("cnt")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.select(F.explode(space_tokens("value")).alias("word")).groupBy("word") \
             .agg(F.count(F.lit(1)).alias("cnt"))
-        table.apply(counts.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)).cast("int")),
+        table.apply(counts.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")),
                     batch_id)
 
     return table, run_available(file_stream(spark, source, "text_lines", max_files), handle, checkpoint,

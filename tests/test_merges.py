@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cohortscope.plans.activity import upsert_campaign_states
+from cohortscope.plans.activity import upsert_campaign_log
 from cohortscope.plans.profiles import upsert_profiles
 from cohortscope.operators.campaigns import latest_state_with_count
 from cohortscope.operators.profiles import current_profile
@@ -24,12 +24,15 @@ def test_profile_upsert_batches_in_any_order(spark):
         assert spark_rows(result) == want
 
 
-def test_campaign_state_rerun_leaves_table_unchanged(spark):
-    states = latest_state_with_count(read_table(spark, tables_dir("odd"), "campaign_log"))
-    target = tempfile.mkdtemp(prefix="campaigns-")
-    first = spark_rows(upsert_campaign_states(spark, states, target))
-    again = spark_rows(upsert_campaign_states(spark, states, target))
-    assert first == again == spark_rows(states)
+def test_campaign_log_in_any_batches_equals_one_run(spark):
+    log = read_table(spark, tables_dir("odd"), "campaign_log")
+    want = spark_rows(latest_state_with_count(log))
+    parts = {str(i): log.where(F.pmod(F.xxhash64("updated_at", "status"), F.lit(3)) == i) for i in range(3)}
+    for order in (["0", "1", "2"], ["2", "0", "0", "1", "2"]):
+        target = tempfile.mkdtemp(prefix="campaigns-")
+        for batch in order:
+            result = upsert_campaign_log(spark, parts[batch], target, batch)
+        assert spark_rows(result) == want
 
 
 def test_reloading_a_day_replaces_only_that_partition(spark):
@@ -67,3 +70,33 @@ def test_rerunning_a_day_of_a_snapshot_changes_nothing(spark):
     cohort_profile_daily_backfill(spark, d, "20260317", "20260317", target=target)
     table = spark.read.schema(BACKFILL_SCHEMA).parquet(target).select("dt", "group_key", "attribute", "value", "cnt")
     assert spark_rows(table) == full
+
+
+def test_days_without_new_rows_are_emptied(spark):
+    from cohortscope.plans.membership import load_membership, read_clean_membership
+    raw = read_table(spark, tables_dir("odd"), "membership")
+    target, quarantine = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp(prefix="bad-")
+    load_membership(raw, target, quarantine)
+    full, bad = spark_rows(read_clean_membership(spark, target)), spark.read.parquet(quarantine)
+    day = raw.where("dt = '20260317'")
+    others = bad.where(F.col("dt").cast("string") != "20260317").count()
+    # The day comes again without bad rows, then with bad rows only.
+    load_membership(day.where("group_id is not null and group_key is not null"), target, quarantine)
+    assert spark_rows(read_clean_membership(spark, target)) == full
+    bad = spark.read.parquet(quarantine)
+    assert bad.where(F.col("dt").cast("string") == "20260317").count() == 0 and bad.count() == others
+    load_membership(day.withColumn("group_id", F.lit(None).cast("long")), target, quarantine)
+    assert spark_rows(read_clean_membership(spark, target)) == [r for r in full if r[0] != "20260317"]
+
+
+def test_snapshot_days_without_new_rows_are_emptied(spark):
+    from cohortscope.plans.groups import cohort_profile_daily_backfill
+    from cohortscope.plans.staff import campaign_creator_daily_snapshot, group_creator_daily_snapshot
+    d = tables_dir("odd")
+    for job, days, nothing in ((group_creator_daily_snapshot, ("2026-03-16", "2026-03-17"), {"types": [99]}),
+                               (campaign_creator_daily_snapshot, ("2026-03-16", "2026-03-17"), {"business_type": 99}),
+                               (cohort_profile_daily_backfill, ("20260316", "20260317"), {"keys": ["none"]})):
+        target = tempfile.mkdtemp(prefix="snap-")
+        first = job(spark, d, *days, target=target).count()
+        assert first > 0 and job(spark, d, days[1], days[1], target=target, **nothing).count() == 0
+        assert 0 < spark.read.parquet(target).count() < first

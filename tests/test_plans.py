@@ -66,9 +66,6 @@ def test_cohort_profile_scans_each_input_once_with_pushed_filters(spark):
     assert "ReadSchema: struct<user_id:bigint,group_key:string,dt:string>" in text
 
 
-PYTHON_ALLOWED = {"word_frequency_normalized", "top_words", "top_words_approx"}
-
-
 @pytest.mark.parametrize("name", ["cohort_profile", "cohort_crosstab", "cohort_sex_pivot", "group_creator_report",
                                   "membership_changes", "phone_sessions", "heavy_phones_topk", "campaign_reach",
                                   "word_count", "people_json_flatten", "cohort_overlap"])

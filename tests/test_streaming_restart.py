@@ -90,3 +90,31 @@ def test_other_streams_restart_equal_batch_results(spark, table, starter, batch_
                                       .agg(F.count_distinct("activity_id").alias("campaigns")),
     }[batch_job]()
     assert spark_rows(got) == spark_rows(want.select(*cols))
+
+
+def test_files_read_per_batch_do_not_grow(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    table = jobs.IncrementalTable(spark, root, jobs.WORD_DELTA, jobs.WORD_DELTA, "bucket",
+                                  lambda d: d.groupBy("bucket", "word").agg(F.sum("cnt").alias("cnt")))
+    delta = spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], jobs.WORD_DELTA).coalesce(1)
+    files = []
+    for batch in range(20):
+        table.apply(delta, batch)
+        files.append(len(spark.read.parquet(table.state_path).inputFiles()))
+    assert max(files[2:]) == files[2]
+    assert {tuple(r) for r in table.read().select("word", "cnt").collect()} == {("a", 20), ("b", 40)}
+
+
+def test_hours_are_cut_without_a_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00' AS t").select(jobs._hour("t").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == "2026-03-08 02:00:00"
+
+
+def test_a_table_keeps_its_number_of_buckets(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    assert [jobs.stored_setting(spark, root, "buckets", n) for n in (8, 64)] == [8, 8]
