@@ -5,7 +5,7 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 
 from __future__ import annotations
 
-from cohortscope.plans import activity, audience, basics, cohorts, groups, membership, people, profiles, staff, text
+from cohortscope.plans import activity, audience, basics, cohorts, groups, membership, people, profiles, staff, targeting, text
 from cohortscope.streaming import jobs as streams
 
 JOBS = {
@@ -54,6 +54,14 @@ JOBS = {
     "campaign_reach": activity.campaign_reach,
     "campaign_daily_by_department": activity.campaign_daily_by_department,
     "campaign_push_response": activity.campaign_push_response,
+    "campaign_target_overlap": targeting.campaign_target_overlap,
+    "campaign_audience_export": targeting.campaign_audience_export,
+    "campaign_pay_attribution": targeting.campaign_pay_attribution,
+    "user_campaign_load": targeting.user_campaign_load,
+    "campaign_stage_times": targeting.campaign_stage_times,
+    "group_member_retention": targeting.group_member_retention,
+    "staff_assignment_history": targeting.staff_assignment_history,
+    "department_groups_at_creation": targeting.department_groups_at_creation,
     "word_count": text.word_count,
     "word_frequency_normalized": text.word_frequency_normalized,
     "top_words": text.top_words,

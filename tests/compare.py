@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["membership", "user_profile", "staff", "department", "job_title", "staff_role",
+TABLES = ["membership", "user_profile", "staff", "staff_daily", "department", "job_title", "staff_role",
           "group_log", "campaign_log", "phone_log", "people_raw", "text_lines"]
 
 
