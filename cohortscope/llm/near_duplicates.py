@@ -194,7 +194,7 @@ def compare(blocks: DataFrame, size: int, percent: int) -> DataFrame:
             other = first != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[first[other]])], ["a", "b"])
 
-    # One row of partitioning columns decides the task; sorting brings each block's rows together.
+    # A block goes to one task, where sorting brings its rows together.
     return (blocks.select("cluster", "block", "doc_id", "text").repartition("cluster", "block")
             .sortWithinPartitions("cluster", "block", "doc_id").mapInArrow(run, "a long, b long"))
 
@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     main = (grouped.groupBy("cluster", "root").count().groupBy("cluster")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main")))
     rest = grouped.join(main, "cluster").where("root <> main").select("doc_id")
-    side = F.floor(F.pmod(F.xxhash64("doc_id", F.lit("rest")), F.col("blocks"))).cast("int")
+    side = F.pmod(F.xxhash64("doc_id", F.lit("rest")), F.col("blocks")).cast("int")
     left = (texts.join(rest, "doc_id", "left_semi").withColumn("side", side)
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     sides = left.select("cluster", "side").distinct()

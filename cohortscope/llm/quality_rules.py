@@ -27,7 +27,7 @@ from cohortscope.llm.tables import integers
 
 BUCKETS = 1 << 16
 TRUSTED_LIMIT = 100_000
-THRESHOLD = -0.25
+THRESHOLD = -1.0
 SMOOTHING = 1e-6
 
 _KIND = np.full(256, 2, np.uint8)

@@ -7,7 +7,7 @@ import numpy as np
 from cohortscope.llm import flat
 
 SYMBOLS = np.zeros(256, bool)
-SYMBOLS[list(b"[#*$%&|<>]"[1:-1])] = True
+SYMBOLS[list(b"#*$%&|<>")] = True
 
 _UPPER = np.zeros(256, bool)
 _UPPER[0x41:0x5B] = True
