@@ -31,6 +31,7 @@ BLOCK_ROWS = 512
 BLOCK_SHINGLES = 1 << 20
 ANCHORS = 64
 COLUMNS = 8192
+ELEMENTS = 1 << 18
 
 
 def shingles(chunk: flat.Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +63,12 @@ def signatures(elements: np.ndarray, owners: np.ndarray, rows: int, slots: int)
 
     In round ``i`` every element puts ``i`` plus a random fraction into the slot that its own
     permutation ranks i-th; a slot keeps its minimum.  A set is finished when
-    all its slots are filled, since later rounds only bring larger values.
+    all its slots are filled, since later rounds only bring larger values.  Very long texts go
+    in parts: the signature of a union holds the smaller value of each slot.
     """
+    if len(elements) > ELEMENTS:
+        parts = [slice(i, i + ELEMENTS) for i in range(0, len(elements), ELEMENTS)]
+        return np.minimum.reduce([signatures(elements[p], owners[p], rows, slots) for p in parts])
     nothing = np.uint64(0xFFFFFFFFFFFFFFFF)
     out = np.full(rows * slots, nothing)
     alive = np.arange(len(elements))

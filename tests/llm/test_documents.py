@@ -196,11 +196,13 @@ def test_near_duplicates_on_odd_rows(spark, odd):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
-def test_signatures_estimate_similarity():
+def test_signatures_estimate_similarity(monkeypatch):
     elements = np.random.default_rng(2).integers(0, 1 << 63, 1500).astype(np.uint64)
     a, b = elements[:1000], elements[500:]
     signed = near_duplicates.signatures(np.concatenate([a, b]), np.repeat([0, 1], 1000), 2, 252)
     assert abs((signed[0] == signed[1]).mean() - 1 / 3) < 0.1
+    monkeypatch.setattr(near_duplicates, "ELEMENTS", 300)
+    assert (near_duplicates.signatures(np.concatenate([a, b]), np.repeat([0, 1], 1000), 2, 252) == signed).all()
 
 
 @pytest.mark.parametrize("name", ["sf0.1", "odd"])
