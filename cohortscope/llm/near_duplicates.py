@@ -221,9 +221,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     clusters = components(banded.join(heads, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
     members = clusters.join(known.select("doc_id", "n_shingles"), clusters["node"] == known["doc_id"]).select(
         "doc_id", "n_shingles", F.col("root").alias("cluster"))
-    extent = members.groupBy("cluster").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("weight"))
-    extent = extent.select("cluster", F.greatest(F.ceil(F.col("rows") / BLOCK_ROWS), F.ceil(F.col("weight") / BLOCK_SHINGLES))
-                           .cast("int").alias("blocks"))
+    fitting = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    extent = members.groupBy("cluster").agg(fitting.alias("blocks"))
     texts = keep(members.join(extent, "cluster").join(docs, "doc_id")
                  .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "clusters")
 
@@ -235,17 +234,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     others = copied.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("to <> block")
     edges = keep(compare(texts.unionByName(others.withColumn("block", F.col("to")).drop("to")), size, percent), "links")
 
-    # What is outside the main group of a cluster meets every other block.
+    # What is outside the main group of a cluster meets every block.  It comes in as few sides as
+    # its own size needs, since each side brings the whole cluster along.
     grouped = texts.where("blocks > 1").drop("text").join(components(edges), F.col("node") == F.col("doc_id"), "left").select(
-        "cluster", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+        "cluster", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
     main = (grouped.groupBy("cluster", "root").count().groupBy("cluster")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main")))
-    rest = grouped.join(main, "cluster").where("root <> main").select("doc_id")
-    side = F.pmod(F.xxhash64("doc_id", F.lit("rest")), F.col("blocks")).cast("int")
-    left = (texts.join(rest, "doc_id", "left_semi").withColumn("side", side)
+    rest = grouped.join(main, "cluster").where("root <> main")
+    sided = texts.join(rest.groupBy("cluster").agg(fitting.alias("sides")), "cluster")
+    left = (sided.join(rest.select("doc_id"), "doc_id", "left_semi")
+            .withColumn("side", F.pmod(F.xxhash64("doc_id", F.lit("rest")), F.col("sides")).cast("int"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    sides = left.select("cluster", "side").distinct()
-    right = texts.join(sides, "cluster").withColumn("with", F.col("block"))
+    right = sided.withColumn("side", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).withColumn("with", F.col("block"))
     crossed = left.unionByName(right).withColumn("block", F.col("side") * F.col("blocks") + F.col("with"))
     crossed = crossed.dropDuplicates(["cluster", "block", "doc_id"])
     edges = edges.unionByName(compare(crossed, size, percent))
