@@ -26,14 +26,20 @@ def pass_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Rows that share a doc_id count as one document and stay or go together.
+    """
     found = near_duplicates.near_duplicates(docs)
     return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: documents not taken go, those taken twice appear twice."""
-    copies = mixing.mix(docs, jobs.SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies")
+    """Bring the sources to their target weights: documents not taken go, those taken twice appear twice.
+
+    Of rows that share a doc_id, each appears as often as the one taken most.
+    """
+    copies = mixing.mix(docs, jobs.SOURCE_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     return docs.join(copies.select("doc_id", repeated), "doc_id").select(*docs.columns)
 
