@@ -1,4 +1,4 @@
-"""Audience-planning jobs: user segments, lookalike audiences, missing sex prediction."""
+"""Audience-planning jobs: user segments, lookalike audiences, missing sex prediction, push open scores."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.operators import audience as A
+from cohortscope.operators import push_scores
 from cohortscope.operators.cohorts import DEFAULT_DAY, select_cohort
 from cohortscope.sources.tables import read_table
 
@@ -38,3 +39,10 @@ def missing_sex_fill(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DA
     membership, profile = _inputs(spark, tables_dir)
     predictions, _ = A.fill_sex(A.user_features(membership, profile, day))
     return predictions
+
+
+def push_open_scores(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Chance that each profiled user opens a push sent on ``day``, from what happened before; likeliest first."""
+    examples = push_scores.contact_examples(read_table(spark, tables_dir, "campaign_log"), *_inputs(spark, tables_dir),
+                                            read_table(spark, tables_dir, "phone_log"), day)
+    return push_scores.open_scores(examples, day).orderBy(F.desc("score"), "user_id")

@@ -88,6 +88,7 @@ JOBS = {
     "cohort_profile_daily_backfill": groups.cohort_profile_daily_backfill,
     "user_segments_kmeans": audience.user_segments_kmeans,
     "lookalike_users": audience.lookalike_users,
+    "push_open_scores": audience.push_open_scores,
     "missing_sex_fill": audience.missing_sex_fill,
     "scan_table": basics.scan_table,
     "scan_parquet": basics.scan_parquet,
