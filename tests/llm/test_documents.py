@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cohortscope.llm import bpe, jobs, language, mixing, near_duplicates, quality_classifier, quality_rules, shards
 from sessions import tables_dir
 
@@ -285,3 +286,12 @@ def test_language_gradients_match_differences():
                 ends.append((layer.states(data) * weight).sum())
             values[at] = start
             assert gradient[at] == pytest.approx((ends[0] - ends[1]) / 0.02, abs=2e-3)
+
+
+def test_source_mix_does_not_multiply_repeated_rows(spark):
+    # Made-up documents of one source; the first one is delivered three times.
+    rows = [(i, f"some words of text {i}", "web") for i in (1, 1, 1, 2, 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert 3 <= mixed.where("doc_id = 1").count() <= 6
