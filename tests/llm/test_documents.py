@@ -295,3 +295,15 @@ def test_source_mix_does_not_multiply_repeated_rows(spark):
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert mixed.columns == docs.columns
     assert 3 <= mixed.where("doc_id = 1").count() <= 6
+
+
+def test_pipeline_stages_on_odd_rows(spark):
+    docs = spark.read.parquet(os.path.join(tables_dir("odd"), "documents.parquet"))
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        before = {r.doc_id for r in docs.select("doc_id").collect()}
+        docs = corpus_pipeline.keep(stage(spark, docs, tables_dir("odd")), name.replace(" ", "-"))
+        after = {r.doc_id for r in docs.select("doc_id").collect()}
+        assert after and after <= before
+        assert name == "tokens" or docs.columns == columns
+    assert "ids" in docs.columns and docs.where("n_tokens <> size(ids)").count() == 0
