@@ -4,7 +4,7 @@ Markup is stripped to lines, one per block element.  The text lengths summed ove
 sliding window of lines rise sharply where the article begins (surge) and
 fall to nothing where it ends (dive); the lines between the two points are the
 main text.  Lines inside page furniture (menus, footers, adverts, forms and so on), and
-lines outside the article element of a page that has one, have length 0, and
+lines outside the article element of a page that has one with text, have length 0, and
 so have lines made of links only unless article text stands on both sides.
 """
 
@@ -36,6 +36,8 @@ ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
 NAMES = set("""ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent
 contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice popup promo
 promoted related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Names with one of these words tell what an element has beside it, as in has-sidebar.
+LAYOUT = {"has", "with", "no", "without"}
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -52,7 +54,8 @@ def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("body", "html"):
         return False
-    return any(word in NAMES for found in _NAMED.findall(attributes) for word in _WORDS.findall("".join(found).lower()))
+    names = (set(_WORDS.findall(name)) for found in _NAMED.findall(attributes) for name in "".join(found).lower().split())
+    return any(words & NAMES and not words & LAYOUT for words in names)
 
 
 def page_lines(html: str) -> tuple[list[str], list[int]]:
@@ -64,7 +67,6 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
     linked = 0
     stack: list[str] = []
     skip = article = 0  # depth of the stack at which furniture or the article began
-    has_article = False
     at = 0
 
     def close_line() -> None:
@@ -125,11 +127,11 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
                 lengths.append(0)
                 inside.append(bool(article))
         elif name in ARTICLE and not article:
-            article, has_article = len(stack), True
+            article = len(stack)
     if not skip:
         add(html[at:])
         close_line()
-    if has_article:
+    if any(t and i for t, i in zip(texts, inside, strict=True)):
         # What stands outside the article is furniture too.
         texts = [t if i else "" for t, i in zip(texts, inside, strict=True)]
         lengths = [len(t) for t in texts]

@@ -28,6 +28,8 @@ LONG = "A sentence of the article that says something about its subject. " * 4
      LONG.strip() + "\nShort."),
     ("<script>if (a < b) document.write('<p>no</p>')</script><p title='a > b'>yes</p><!-- <p>no</p> --><form><p>no</p></form>", "yes"),
     ("<p>cut off <b", "cut off"),
+    ("<article class='post has-sidebar'><p>A</p><div class='ad-box'>no</div></article><p>no</p>", "A"),
+    ("<article></article><div class='text'><p>A</p></div>", "A"),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
@@ -110,7 +112,7 @@ def test_search_matches_all_pairs(spark, name):
 
 
 def test_search_with_ties_blocks_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "TILE", 7)
+    monkeypatch.setattr(top_k, "TILE_SCORES", 40)
     vectors = {i: [float(i % 3), 1.0] for i in range(60)}
     vectors |= {60: None, 61: [1.0, None], 62: [math.nan, 1.0], 63: [math.inf, 1.0], 64: [3e7, -2e7], 65: [1.0], 66: [2.0], 67: []}
     df = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], "vec_id long, embedding array<double>, score string").repartition(3)
