@@ -1,11 +1,7 @@
-"""Reading the corpus tables, keeping intermediate results, and Arrow batch helpers."""
+"""Reading the corpus tables and keeping intermediate results."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.session import fresh_dir
@@ -26,15 +22,3 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def integers(column: pa.Array) -> np.ndarray:
-    """A whole-number column as int64; null becomes the smallest value, which no id has."""
-    column = column.cast(pa.int64())
-    return column.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
-
-
-def batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Columns given as dictionaries, one record batch each."""
-    for columns in rows:
-        yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], type=f.type) for f in schema], schema=schema)
