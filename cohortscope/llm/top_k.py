@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, in tiles.
 
 Queries come in blocks of bounded size.  For each block every task multiplies
-the block with tiles of its own vectors, selects the best of each tile and
-merges them into one short list per query; a last merge joins the tasks' lists.
+the block with tiles of its own vectors, selects the best of each tile and merges them
+into one short list per query; a last merge joins the tasks' lists.  The more queries
+a block has, the fewer vectors make a tile, so the scores of a tile have a bounded size.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.window import Window
 from cohortscope.llm.tables import keep
 
 QUERY_BLOCK = 8192
-TILE = 4096
+TILE_SCORES = 1 << 22
 SMALL = float(1 << 20)
 
 
@@ -79,14 +80,15 @@ def search_block(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray,
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 3  # query row, vector id, score
+        tile_rows = max(TILE_SCORES // max(len(queries), 1), 1)
         for batch in stream:
             for ids, values in grid(batch.column(0), batch.column(1), scale):
                 if values.shape[1] != queries.shape[1]:
                     continue
-                for start in range(0, len(ids), TILE):
-                    tile = ids[start:start + TILE]
+                for start in range(0, len(ids), tile_rows):
+                    tile = ids[start:start + tile_rows]
                     allowed = query_ids[:, None] != tile[None, :]
-                    scores = products(queries, values[start:start + TILE])
+                    scores = products(queries, values[start:start + tile_rows])
                     row, column = best(scores, allowed, k)
                     row, found, score = (np.concatenate(p) for p in zip(held, (row, tile[column], scores[row, column]), strict=True))
                     order = np.lexsort((found, -score, row))
