@@ -111,7 +111,7 @@ def mix(docs: DataFrame, weights: Sequence[float] | dict, share: float = 1.5, mo
     flow = route({r.set: r.words for r in sets}, {r.set: r.sources for r in sets}, goal, most)
     plan = []
     for r in sets:
-        whole, rest = divmod(flow.get(r.set, 0.0), r.words) if r.words else (0, 0.0)
+        whole, rest = divmod(min(flow.get(r.set, 0.0), most * r.words), r.words) if r.words else (0, 0.0)
         plan.append((r.set, r.sources[0], size[r.sources[0]], goal[r.sources[0]], int(whole), float(rest)))
     plan = F.broadcast(spark.createDataFrame(plan, "set string, source string, source_size long, target double, whole int, rest double"))
 

@@ -153,6 +153,7 @@ def links(found: np.ndarray, owners: np.ndarray, rows: int, percent: int) -> np.
         marks = np.zeros((rows, width), np.float32)
         marks[owners[a:b], column[a:b] - start] = 1
         common += marks @ marks.T
+    common = common.astype(np.float64)
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
