@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm import flat
 from cohortscope.llm.statistics import RULE_COUNTS, capitals, counts
+from cohortscope.llm.tables import integers
 
 BUCKETS = 1 << 16
+TRUSTED_LIMIT = 100_000
 THRESHOLD = -1.0
 SMOOTHING = 1e-6
 
@@ -76,20 +78,24 @@ class RuleModel:
         return out
 
 
-def fit_rules(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, threshold: float = THRESHOLD) -> RuleModel:
+def fit_rules(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, trusted_limit: int = TRUSTED_LIMIT,
+              threshold: float = THRESHOLD) -> RuleModel:
     """Count both multinomials over ``docs`` (doc_id, text).
 
-    ``trusted`` lists ids of good documents in its column doc_id; all of them
-    count.  ``buckets`` is a power of two.  Without trusted documents every ratio is 0 and only the base rules decide.
+    ``trusted`` lists ids of good documents in its column doc_id; above
+    ``trusted_limit`` ids, the ones with the smallest hashes are taken, so at
+    most that many 8-byte ids travel to the tasks, and no text is moved to find the
+    trusted ones.  ``buckets`` is a power of two.  Without trusted documents every ratio is 0 and only the base rules decide.
     """
-    good_ids = trusted.select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = docs.select("doc_id", "text").join(good_ids, "doc_id", "left").select(F.coalesce("good", F.lit(False)).alias("good"), "text")
+    ids = (trusted.select("doc_id").where("doc_id is not null").distinct()
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_limit))
+    chosen = np.sort(np.array([r[0] for r in ids.collect()], np.int64))
     schema = pa.schema([("bucket", pa.int32()), ("raw", pa.int64()), ("good", pa.int64())])
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, good = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
         for batch in stream:
-            is_good, row = batch.column(0).to_numpy(zero_copy_only=False), 0
+            is_good, row = np.isin(integers(batch.column(0)), chosen), 0
             for chunk in flat.chunks(batch.column(1)):
                 found, owners = shape_ngrams(chunk, buckets)
                 raw += np.bincount(found, minlength=buckets)
@@ -98,7 +104,7 @@ def fit_rules(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, thres
         used = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(raw[used]), pa.array(good[used])], schema=schema)
 
-    found = (marked.mapInArrow(count, "bucket int, raw long, good long")
+    found = (docs.select("doc_id", "text").mapInArrow(count, "bucket int, raw long, good long")
              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas())
     raw, good = np.zeros(buckets), np.zeros(buckets)
     raw[found["bucket"]], good[found["bucket"]] = found["raw"], found["good"]

@@ -1,7 +1,9 @@
-"""Reading the corpus tables and keeping intermediate results."""
+"""Reading the corpus tables, keeping intermediate results, and ids as numpy arrays."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.session import fresh_dir
@@ -22,3 +24,9 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def integers(column: pa.Array) -> np.ndarray:
+    """A whole-number column as int64; null becomes the smallest value, which no id has."""
+    column = column.cast(pa.int64())
+    return column.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
