@@ -20,8 +20,11 @@ def pass_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pass_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below its cut-off."""
-    model = jobs.quality_model(spark, docs, sf_dir)
+    """Drop documents that the quality classifier scores below its cut-off.
+
+    It learns from all documents of ``sf_dir``: among those that passed the rules, bad examples are missing.
+    """
+    model = jobs.quality_model(spark, corpus_table(spark, sf_dir, "documents"), sf_dir)
     return quality_rules.filtered(docs, lambda chunk: model.predict(features(chunk)) >= quality_classifier.CUTOFF)
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -307,3 +308,15 @@ def test_pipeline_stages_on_odd_rows(spark):
         assert after and after <= before
         assert name == "tokens" or docs.columns == columns
     assert "ids" in docs.columns and docs.where("n_tokens <> size(ids)").count() == 0
+
+
+def test_pipeline_classifier_rejects_poor_documents_among_good_ones(spark):
+    folder = tables_dir("sf0.1")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality")
+    # Of the bad documents, only ones whose labels are not learned from are left.
+    left = docs.join(labels.where(jobs.in_fold(4, 2) | (F.col("quality") == 1)), "doc_id", "left_semi").select(*docs.columns)
+    kept = corpus_pipeline.pass_classifier(spark, left, folder).select("doc_id")
+    share = {r.quality: r.share for r in left.join(labels, "doc_id").join(kept.withColumn("kept", F.lit(1)), "doc_id", "left")
+             .groupBy("quality").agg(F.avg(F.coalesce("kept", F.lit(0))).alias("share")).collect()}
+    assert share[1] > 0.95 and share[0] < 0.05
