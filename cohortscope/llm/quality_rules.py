@@ -1,7 +1,7 @@
 """Quality rules: hashed n-gram log-likelihood ratio against trusted documents.
 
-Two multinomials over hashed n-grams are counted in one pass: one over all
-documents, one over trusted ones.  A document's score is the mean log ratio
+Two multinomials over hashed n-grams are counted: one over all documents, one
+over all trusted ones.  A document's score is the mean log ratio
 (trusted over raw) of its n-grams, so it does not depend on length, and one
 fixed threshold decides every document.
 
@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm import flat
 from cohortscope.llm.statistics import RULE_COUNTS, capitals, counts
-from cohortscope.llm.tables import integers
 
 BUCKETS = 1 << 16
-TRUSTED_LIMIT = 100_000
 THRESHOLD = -1.0
 SMOOTHING = 1e-6
 
@@ -78,38 +76,38 @@ class RuleModel:
         return out
 
 
-def fit_rules(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, trusted_limit: int = TRUSTED_LIMIT,
-              threshold: float = THRESHOLD) -> RuleModel:
-    """Count both multinomials over ``docs`` (doc_id, text).
-
-    ``trusted`` lists ids of good documents in its column doc_id; above
-    ``trusted_limit`` ids, the ones with the smallest hashes are taken, so at
-    most that many 8-byte ids travel to the tasks, and no text is moved to find the
-    trusted ones.  ``buckets`` is a power of two.  Without trusted documents every ratio is 0 and only the base rules decide.
-    """
-    ids = (trusted.select("doc_id").where("doc_id is not null").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_limit))
-    chosen = np.sort(np.array([r[0] for r in ids.collect()], np.int64))
-    schema = pa.schema([("bucket", pa.int32()), ("raw", pa.int64()), ("good", pa.int64())])
+def ngram_counts(docs: DataFrame, buckets: int) -> np.ndarray:
+    """How often each bucket occurs in the texts of ``docs``."""
+    schema = pa.schema([("bucket", pa.int32()), ("found", pa.int64())])
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, good = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
+        total = np.zeros(buckets, np.int64)
         for batch in stream:
-            is_good, row = np.isin(integers(batch.column(0)), chosen), 0
-            for chunk in flat.chunks(batch.column(1)):
-                found, owners = shape_ngrams(chunk, buckets)
-                raw += np.bincount(found, minlength=buckets)
-                good += np.bincount(found[is_good[row + owners]], minlength=buckets)
-                row += chunk.rows
-        used = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(raw[used]), pa.array(good[used])], schema=schema)
+            for chunk in flat.chunks(batch.column(0)):
+                total += np.bincount(shape_ngrams(chunk, buckets)[0], minlength=buckets)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], schema=schema)
 
-    found = (docs.select("doc_id", "text").mapInArrow(count, "bucket int, raw long, good long")
-             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas())
-    raw, good = np.zeros(buckets), np.zeros(buckets)
-    raw[found["bucket"]], good[found["bucket"]] = found["raw"], found["good"]
+    found = docs.select("text").mapInArrow(count, "bucket int, found long").groupBy("bucket").agg(F.sum("found").alias("found")).toPandas()
+    total = np.zeros(buckets)
+    total[found["bucket"]] = found["found"]
+    return total
+
+
+def fit_rules(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, threshold: float = THRESHOLD) -> RuleModel:
+    """Count both multinomials over ``docs`` (doc_id, text).
+
+    ``trusted`` lists ids of good documents in its column doc_id; all of them
+    count.  Texts and ids meet in a shuffle by doc_id whatever their number, so
+    the work grows in proportion to the texts and no task holds all ids.
+    ``buckets`` is a power of two.  Without trusted documents every ratio is 0
+    and only the base rules decide.
+    """
+    ids = trusted.select("doc_id").where("doc_id is not null").hint("shuffle_hash")
+    good = ngram_counts(docs.select("doc_id", "text").where("doc_id is not null").join(ids, "doc_id", "left_semi"), buckets)
     if not good.sum():
         return RuleModel(np.zeros(buckets), threshold)
+    raw = ngram_counts(docs, buckets)
     return RuleModel(np.log(good / good.sum() + SMOOTHING) - np.log(raw / raw.sum() + SMOOTHING), threshold)
 
 

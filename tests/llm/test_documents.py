@@ -84,6 +84,12 @@ def test_rules_on_odd_rows(spark, odd):
     assert quality_rules.judge(odd.limit(0), nobody).count() == 0
 
 
+def test_rules_count_every_trusted_document(spark):
+    # Made-up texts of many shapes.  If all are trusted, both multinomials are the same.
+    docs = spark.range(120_000).selectExpr("id as doc_id", "concat(repeat('a', int(id % 23) + 1), ' ', id * id, ' B', id % 7) as text")
+    assert not quality_rules.fit_rules(docs, docs).weights.any()
+
+
 def test_classifier_on_held_out_documents(spark):
     found = by_id(jobs.document_quality(spark, tables_dir("sf0.1")))
     labels = {r.doc_id: r.quality for r in spark.read.parquet(os.path.join(tables_dir("sf0.1"), "labels.parquet")).collect()}
