@@ -168,11 +168,14 @@ def train(data: np.ndarray, labels: np.ndarray, languages: list[str], steps: int
 def fit_language(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, **options) -> LanguageModel | None:
     """Learn from docs (doc_id, text, lang) with a language; None if there is none.
 
-    Above ``sample_documents`` rows, those with the smallest id hashes are taken, and of each text at
-    most ``WINDOWS_PER_DOCUMENT`` windows, spread over its whole length.
+    Of a language with more than ``sample_documents`` rows, about that many are taken, by the hash of their ids; of
+    rarer ones all, so that every language is learned.  Each text gives at most ``WINDOWS_PER_DOCUMENT`` windows, spread
+    over its whole length.
     """
     labelled = docs.where("lang is not null and text is not null")
-    chosen = labelled.select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    shares = labelled.groupBy("lang").agg((F.lit(sample_documents) / F.count("*")).alias("share"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0 ** 53)
+    chosen = labelled.select("doc_id", "lang").join(F.broadcast(shares), "lang").where(place < F.col("share")).select("doc_id", "lang")
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:

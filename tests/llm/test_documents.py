@@ -280,6 +280,12 @@ def test_language_of_odd_rows(spark, odd):
     assert {r.lang_pred for r in language.identify(odd, None).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up documents: one language has a single text among thousands.
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat('some plain words ', id) as text", "if(id = 7, 'rare', 'common') as lang")
+    assert language.fit_language(docs, sample_documents=50, steps=1).languages == ["common", "rare"]
+
+
 def test_language_gradients_match_differences():
     rng = np.random.default_rng(1)
     layer = language.Direction(rng.normal(size=(3, 256, 3)), rng.normal(size=(3, 3, 3)))
