@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm import (
     bpe,
+    centroids,
     language,
     main_text,
     mixing,
     near_duplicates,
     quality_classifier,
     quality_rules,
+    resampling,
     shards,
+    token_counts,
     top_k,
     warc,
 )
@@ -27,6 +30,8 @@ from cohortscope.llm.tables import corpus_table
 from cohortscope.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -113,3 +118,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus_table(spark, tables_dir, "documents")
     model = language.fit_language(docs.where(~in_fold(3, 1)))
     return language.identify(docs, model).select("doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw towards the benchmark texts."""
+    return resampling.resample(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable vector, its distance, and what describes the cluster."""
+    return centroids.cluster(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than the token limit."""
+    spec = tokenizer_spec(spark, tokenizer_dir, COUNTING_TOKENIZER)
+    counted = token_counts.count_tokens(corpus_table(spark, tables_dir, "documents"), spec)
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
