@@ -120,9 +120,8 @@ def count_tokens(docs: DataFrame, spec: str, frequent: int = FREQUENT) -> DataFr
                 sums, rests = [], []
                 for text in texts:
                     times = Counter(splitter.split(text))
-                    rest = times.keys() - pieces.keys()
-                    rests.append([(p, times.pop(p)) for p in sorted(rest)])
-                    sums.append(sum([pieces[p] * n for p, n in times.items()]))
+                    sums.append(sum([pieces.get(p, 0) * n for p, n in times.items()]))
+                    rests.append([item for item in times.items() if item[0] not in pieces])
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(start, ROWS) for c in batch.columns[:2]), pa.array(sums, pa.int64()), pa.array(rests, rest_type)],
                     ["doc_id", "n_bytes", "counted", "rest"])
