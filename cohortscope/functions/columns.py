@@ -98,3 +98,9 @@ def space_tokens(value: Column | str) -> Column:
 
 # Letters, combining marks and decimal digits form words; everything else separates them.
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def microseconds(time: str) -> Column:
+    """Microseconds since 1970 of a timestamp without zone; no time zone takes part."""
+    return F.expr(f"unix_date(to_date({time})) * 86400000000L + (hour({time}) * 3600L + minute({time}) * 60L) * 1000000L "
+                  f"+ cast(extract(SECOND FROM {time}) * 1000000 AS bigint)")

@@ -5,8 +5,9 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters with defaults.
 
 from __future__ import annotations
 
-from cohortscope.plans import activity, audience, basics, cohorts, groups, membership, people, profiles, staff, targeting, text
+from cohortscope.plans import activity, audience, basics, cohorts, groups, insights, membership, people, profiles, staff, targeting, text
 from cohortscope.streaming import jobs as streams
+from cohortscope.streaming import push_matches
 
 JOBS = {
     "cohort_profile": cohorts.cohort_profile,
@@ -128,4 +129,13 @@ JOBS = {
     "operator_group_reach": staff.operator_group_reach,
     "cohort_profile_change": cohorts.cohort_profile_change,
     "from_values": basics.requested_key_rows,
+    "action_funnel": insights.action_funnel,
+    "audience_max_reach": insights.audience_max_reach,
+    "line_search": insights.line_search,
+    "campaign_uplift": insights.campaign_uplift,
+    "membership_survival": insights.membership_survival,
+    "profile_at_membership": insights.profile_at_membership,
+    "group_size_anomalies": insights.group_size_anomalies,
+    "group_recommendations": insights.group_recommendations,
+    "push_open_live_match": push_matches.push_open_live_match,
 }

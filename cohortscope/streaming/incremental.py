@@ -62,7 +62,7 @@ class IncrementalTable:
 
     def _state(self) -> DataFrame:
         added = [T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())]
-        return _read(self.spark, T.StructType(self.state_schema.fields + added), self.state_path)
+        return read_or_empty(self.spark, T.StructType(self.state_schema.fields + added), self.state_path)
 
     def apply(self, delta: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch's reduced rows and refresh the partitions they touch."""
@@ -89,10 +89,10 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The current result table (empty before the first non-empty batch)."""
-        return _read(self.spark, self.table_schema, self.table_path)
+        return read_or_empty(self.spark, self.table_schema, self.table_path)
 
 
-def _read(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
     """A Parquet table, or no rows if it is not there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
