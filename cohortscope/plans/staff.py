@@ -50,6 +50,15 @@ def _ensure_result_table(spark, table, schema, purpose):
     return table
 
 
+def _append_report(spark: SparkSession, report: DataFrame, result_table: str | None, purpose: str) -> DataFrame:
+    """Append the report to its result table and return the appended rows; the report is computed once."""
+    path = fresh_dir(spark, f"{purpose}_rows")
+    report.write.parquet(path)
+    rows = spark.read.schema(report.schema).parquet(path)
+    append_table(rows, _ensure_result_table(spark, result_table, report.schema, purpose))
+    return rows
+
+
 def group_creator_report(spark: SparkSession, tables_dir: str, since: str = S.DEFAULT_SINCE,
                          types=(1, 2), result_table: str | None = None) -> DataFrame:
     """Groups of the given types created since ``since`` per operator of the active
@@ -61,9 +70,7 @@ def group_creator_report(spark: SparkSession, tables_dir: str, since: str = S.DE
     group_log, staff, department, job_title = catalog_inputs(
         spark, tables_dir, ["group_log", "staff", "department", "job_title"])
     report = S.group_creator_counts(group_log, staff, department, job_title, since, types)
-    table = _ensure_result_table(spark, result_table, report.schema, "group_creator_report")
-    append_table(report, table)
-    return report
+    return _append_report(spark, report, result_table, "group_creator_report")
 
 
 def campaign_creator_report(spark: SparkSession, tables_dir: str, since: str = S.DEFAULT_SINCE,
@@ -73,9 +80,7 @@ def campaign_creator_report(spark: SparkSession, tables_dir: str, since: str = S
     campaign_log, staff, department = catalog_inputs(
         spark, tables_dir, ["campaign_log", "staff", "department"])
     report = S.campaign_creator_counts(campaign_log, staff, department, since, business_type)
-    table = _ensure_result_table(spark, result_table, report.schema, "campaign_creator_report")
-    append_table(report, table)
-    return report
+    return _append_report(spark, report, result_table, "campaign_creator_report")
 
 
 def days_between(first_day: str, last_day: str) -> list[str]:

@@ -99,7 +99,7 @@ def test_suggestions_come_from_similar_users(spark):
     rows = [(7_000_000_000 + u, 100 * (u % 2) + g, "20260301") for u in range(300) for g in rng.permutation(10)[:7].tolist()]
     rows += [(5, g + 100 * kind, "20260301") for g in range(10) for kind in (0, 1) if (g, kind) != (3, 1)]
     table = membership(spark, rows)
-    found = recommendations.suggest_groups(table, 3, factors=2).collect()
+    found = recommendations.suggest_groups(table, 3).collect()
     assert not {(r.user_id, r.group_id) for r in found} & {(u, g) for u, g, _ in rows}
     assert [r.group_id for r in found if r.user_id == 5] == [103]
     own = [r.group_id // 100 == r.user_id % 2 for r in found if r.user_id != 5]

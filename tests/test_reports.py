@@ -26,6 +26,8 @@ def test_reports_are_appended_by_position(spark, job):
         job(spark, tables_dir("sf0.01"), result_table=table)
     rows = spark_rows(first)
     assert rows and spark_rows(spark.table(table)) == sorted(rows * 2, key=rows.index)
+    # What is returned are the appended rows, not a second run of the report.
+    assert "Join" not in plan_text(first) and "Aggregate" not in plan_text(first)
 
 
 def test_number_of_kept_staff_reaches_the_caller(spark):
