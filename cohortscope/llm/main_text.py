@@ -3,7 +3,8 @@
 Markup is stripped to lines, one per block element.  The text lengths summed over a
 sliding window of lines rise sharply where the article begins (surge) and
 fall to nothing where it ends (dive); the lines between the two points are the
-main text.  Lines inside page furniture (menus, footers, adverts, forms and so on), and
+main text.  After the article has begun, short parts that read like prose belong to it as well, even
+if lists of links part them from the rest.  Lines inside page furniture (menus, footers, adverts, forms and so on), and
 lines outside the article element of a page that has one with text, have length 0, and
 so have lines made of links only unless article text stands on both sides.
 """
@@ -36,26 +37,42 @@ ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
 NAMES = set("""ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent
 contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice popup promo
 promoted related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that may follow them in such a name, as in share-buttons; share-of-market names something else.
+BOXES = set("""area articles bar block bottom box button buttons container content form group icon icons inner item items left link
+links list panel posts right section slot stories text title top unit wrap wrapper""".split())
 # Names with one of these words tell what an element has beside it, as in has-sidebar.
 LAYOUT = {"has", "with", "no", "without"}
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)(?=[\s/>])[^>]*/>"
     rf"|<(?P<raw>{'|'.join(RAW)})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|</?[a-z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.I | re.S)
 _NAMED = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
+_SENTENCE = re.compile(r"""[.!?…。！？][)"'”’»」]*\Z""")
+
+
+def names_furniture(name: str, in_article: bool) -> bool:
+    """Whether one name of an element, such as user-comments, tells of page furniture."""
+    words = _WORDS.findall(name)
+    if LAYOUT.intersection(words):
+        return False
+    while len(words) > 1 and words[-1] in BOXES:
+        words.pop()
+    return bool(words) and words[-1] in NAMES and not (in_article and words[-1] == "header")
 
 
 def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds page furniture; the header of an article is part of it."""
-    if name in FURNITURE or name == "header" and not in_article:
+    """Whether an element holds page furniture; the header of an article is part of it, whatever its class."""
+    if name == "header":
+        return not in_article
+    if name in FURNITURE:
         return True
     if not attributes or name in ("body", "html"):
         return False
-    names = (set(_WORDS.findall(name)) for found in _NAMED.findall(attributes) for name in "".join(found).lower().split())
-    return any(words & NAMES and not words & LAYOUT for words in names)
+    return any(names_furniture(n, in_article) for found in _NAMED.findall(attributes) for n in "".join(found).lower().split())
 
 
 def page_lines(html: str) -> tuple[list[str], list[int]]:
@@ -148,8 +165,8 @@ def main_text(html: str | None) -> str:
     edges = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
     kept: list[str] = []
     for start, dive in edges.reshape(-1, 2):
-        if sums[start:dive].max() >= surge:
-            filled = start + np.flatnonzero(lengths[start:dive])
+        filled = start + np.flatnonzero(lengths[start:dive])
+        if sums[start:dive].max() >= surge or kept and any(_SENTENCE.search(texts[i]) for i in filled):
             kept += [t for t in texts[filled[0]:filled[-1] + 1] if t]
     return "\n".join(kept)
 

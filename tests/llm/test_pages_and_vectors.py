@@ -30,6 +30,10 @@ LONG = "A sentence of the article that says something about its subject. " * 4
     ("<p>cut off <b", "cut off"),
     ("<article class='post has-sidebar'><p>A</p><div class='ad-box'>no</div></article><p>no</p>", "A"),
     ("<article></article><div class='text'><p>A</p></div>", "A"),
+    ("<article><header class='entry-header'><h1>T</h1></header><div class='post-header'>By X</div><p>A</p></article>", "T\nBy X\nA"),
+    ("<article><section id='search-methods'><p>A</p></section><p class='share-of-market'>B</p><div class='share-buttons'>no</div></article>", "A\nB"),
+    ("<p>A</p><svg width='3'/><p>B</p><svg><path/><text>no</text></svg><math display='block' /><p>C</p>", "A\nB\nC"),
+    (f"<div>{LONG}</div><ul><li><a>x</a><li><a>y</a><li><a>z</a></ul><p>So it ends.</p>", LONG.strip() + "\nSo it ends."),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
