@@ -4,7 +4,8 @@ The new words of a batch lie in one flat array of symbols.  Every round looks up
 all neighbouring pairs at once, by binary search over the sorted keys of the
 vocabulary's merges, and merges the lowest-ranked, leftmost pair of every word.
 Words that have no pair left drop out.  Finished words are remembered, so a
-text costs one lookup per word.
+text costs one lookup per word.  In very long words a round merges one pair of the vocabulary at all its
+places instead, so their cost grows little faster than their length.
 
 Files are in the JSON format of the tokenizers library, for vocabularies with an
 end-of-word suffix whose text is normalised, lower-cased and split by a pattern.
@@ -17,6 +18,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -24,7 +26,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+LONG_WORD = 256
 REMEMBERED_WORDS = 400_000
 ROWS = 256
 
@@ -40,6 +44,8 @@ class WordBpe:
     """Encoder and decoder of one vocabulary."""
 
     def __init__(self, spec: str):
+        self.library = Tokenizer.from_str(spec)
+        self.same, self.different = set(map(chr, range(128))), set()
         spec = json.loads(spec)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
@@ -58,6 +64,7 @@ class WordBpe:
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], np.int64)
         made = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.made_by_rank = made
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.made = keys[order], np.append(order, len(order)), made[order]
         self.decimal = {i: f"{i} " for i in self.symbols}
@@ -101,15 +108,78 @@ class WordBpe:
         ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
-    def words(self, text: str) -> list[str]:
-        """The words of a text after normalisation; the strings of special tokens stay whole."""
-        if self.marks and self.marks.search(text):
-            return [w for i, part in enumerate(self.marks.split(text)) for w in ([part] if i % 2 else self.words(part))]
+    def merge_long(self, words: list[bytes]) -> list[list[int]]:
+        """Token ids of every word, for long words.
+
+        Pairs are taken in the order of their rank, each at all its places at once.  That gives the same
+        tokens, because a merge only makes pairs of higher rank than its own.
+        """
+        ends = np.cumsum([len(w) for w in words])
+        data = np.frombuffer(b"".join(words), np.uint8)
+        n, none = len(data), len(self.keys)
+        ids = np.append(self.inner[data], -1)  # place n stands for the edge of a word
+        ids[ends - 1] = self.last[data[ends - 1]]
+        after, before = np.append(np.arange(1, n + 1), n), np.append(np.arange(-1, n - 1), n)
+        after[ends - 1] = before[np.append(0, ends[:-1])] = n
+        ranks, gone = np.full(n + 1, none), np.zeros(n + 1, bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        heap: list[int] = []
+
+        def look_up(at: np.ndarray) -> None:
+            keys = ids[at] << 32 | ids[after[at]]
+            found = np.minimum(np.searchsorted(self.keys, keys), none - 1)
+            ranks[at] = np.where((self.keys[found] == keys) & (after[at] < n), self.ranks[found], none)
+            at = at[ranks[at] < none]
+            at = at[np.argsort(ranks[at], kind="stable")]
+            for part in np.split(at, np.flatnonzero(np.diff(ranks[at])) + 1) if len(at) else ():
+                rank = int(ranks[part[0]])
+                if rank not in waiting:
+                    heappush(heap, rank)
+                waiting.setdefault(rank, []).append(part)
+
+        look_up(np.arange(n))
+        while heap:
+            rank = heappop(heap)
+            at = np.unique(np.concatenate(waiting.pop(rank)))
+            at = at[ranks[at] == rank]
+            # Of places that overlap, as in a run of one letter, every other one counts.
+            place = np.arange(len(at))
+            begins = np.append(True, after[at[:-1]] != at[1:])[:len(at)]
+            at = at[(place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0]
+            right = after[at]
+            ids[at], gone[right], ranks[right] = self.made_by_rank[rank], True, none
+            after[at] = after[right]
+            before[after[at]] = at
+            left = before[at]
+            look_up(np.unique(np.concatenate([at, left[left < n]])))
+        return [ids[a:b][~gone[a:b]].tolist() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+    def own_words(self, text: str) -> list[str]:
         if text.isascii():
             return self.ascii_pattern.findall(text.lower())
         # Lower-casing letter by letter: no special form for a final sigma.
         return self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
+    def library_words(self, text: str) -> list[str]:
+        text = self.library.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
+    def agreed(self, text: str) -> bool:
+        """Whether each character, tried when it first occurs, means the same here as in the tokenizers library.
+
+        The two may know letters of different Unicode versions.
+        """
+        for new in set(text).difference(self.same, self.different):
+            equal = all(self.own_words(p) == self.library_words(p) for p in (new, f"a{new}a", f"1{new}1", f"!{new}!"))
+            (self.same if equal else self.different).add(new)
+        return self.different.isdisjoint(text)
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text after normalisation; the strings of special tokens stay whole."""
+        if self.marks and self.marks.search(text):
+            return [w for i, part in enumerate(self.marks.split(text)) for w in ([part] if i % 2 else self.words(part))]
+        return self.own_words(text) if text.isascii() or self.agreed(text) else self.library_words(text)
+
     def learn(self, words: Iterable[str]) -> None:
         """Encode the words not met before, in one batch."""
         if len(self.known) > REMEMBERED_WORDS:
@@ -117,9 +187,11 @@ class WordBpe:
         new = set(words).difference(self.known)
         for mark in new.intersection(self.special):
             self.known[mark] = self._entry([self.special[mark]])
-        new = list(new.difference(self.special))
-        if new:
-            self.known.update(zip(new, map(self._entry, self.merge([w.encode() for w in new])), strict=True))
+        new = {w: w.encode() for w in new.difference(self.special)}
+        long = {w: b for w, b in new.items() if len(b) > LONG_WORD}
+        for merge, some in ((self.merge_long, long), (self.merge, {w: b for w, b in new.items() if w not in long})):
+            if some:
+                self.known.update(zip(some, map(self._entry, merge(list(some.values()))), strict=True))
 
     def _entry(self, ids: list[int]) -> tuple[str, str]:
         """Decimal ids and token strings, each followed by a space."""

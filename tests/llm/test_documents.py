@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -264,6 +265,25 @@ def test_bpe_agrees_with_the_tokenizers_library(spark, odd):
     assert bpe.encode_documents(odd.limit(0), spec).count() == 0
 
 
+def test_bpe_of_every_character_and_of_long_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        own = bpe.WordBpe(file.read())
+    everything = [c for c in map(chr, range(0x33480)) if not "\ud800" <= c <= "\udfff"]
+    texts = [f"a{c}b {c}1{c}" for c in everything]
+    for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert own.encode(text) == found.ids, ascii(text)
+    # Made-up words without a space: random letters, two letters only, one letter only, and an unspaced script.
+    rng = np.random.default_rng(6)
+    letters = ["abcdefghijklmnopqrstuvwxyz", "ab", "a", "acgt", "一二三四五六七八九十百千"]
+    for text in ["".join(rng.choice(list(some), n)) for some in letters for n in (257, 1000, 5001)]:
+        assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
+    started = time.process_time()
+    own.encode("".join(rng.choice(list(letters[0]), 40_000)))
+    assert time.process_time() - started < 5
+
+
 def test_language_of_held_out_documents(spark):
     found = by_id(jobs.document_languages(spark, tables_dir("sf0.1")))
     langs = {r.doc_id: r.lang for r in spark.read.parquet(os.path.join(tables_dir("sf0.1"), "documents.parquet")).select("doc_id", "lang").collect()}
