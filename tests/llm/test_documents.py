@@ -352,3 +352,16 @@ def test_pipeline_classifier_rejects_poor_documents_among_good_ones(spark):
     share = {r.quality: r.share for r in left.join(labels, "doc_id").join(kept.withColumn("kept", F.lit(1)), "doc_id", "left")
              .groupBy("quality").agg(F.avg(F.coalesce("kept", F.lit(0))).alias("share")).collect()}
     assert share[1] > 0.95 and share[0] < 0.05
+
+
+def test_pipeline_stages_on_empty_tables_clashing_names_and_rows_without_id(spark):
+    folder = tables_dir("sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    nameless = docs.where("n_chars > 600").limit(1).withColumn("doc_id", F.lit(None).cast("long"))
+    for name in ("copy", "copies", "Score", "ids", "component_id", "root", "size"):
+        docs, nameless = docs.withColumn(name, F.lit("x")), nameless.withColumn(name, F.lit("x"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), folder).count() == 0
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.mix_sources):
+        found = stage(spark, docs.unionByName(nameless), folder)
+        assert found.columns == docs.columns and found.where("doc_id is null").count() == 1 and found.count() > 50
