@@ -31,20 +31,26 @@ def pass_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies.
 
-    Rows that share a doc_id count as one document and stay or go together.
+    Rows that share a doc_id count as one document and stay or go together.  Rows without a doc_id all stay.
     """
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    found = near_duplicates.near_duplicates(docs.where("doc_id is not null"))
+    kept = docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: documents not taken go, those taken twice appear twice.
 
-    Of rows that share a doc_id, each appears as often as the one taken most.
+    Of rows that share a doc_id, each appears as often as the one taken most.  Rows without a doc_id cannot be
+    chosen one by one; they all stay, once, and take no part in the mix.
     """
-    copies = mixing.mix(docs, jobs.SOURCE_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return docs.join(copies.select("doc_id", repeated), "doc_id").select(*docs.columns)
+    mixed = mixing.mix(docs.where("doc_id is not null"), jobs.SOURCE_WEIGHTS)
+    copies = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # A name that no column of the documents has.
+    number = "_".join(["copy", *docs.columns])
+    repeated = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(number)
+    taken = docs.join(copies.select("doc_id", repeated), "doc_id").select(*docs.columns)
+    return taken.unionByName(docs.where("doc_id is null"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
