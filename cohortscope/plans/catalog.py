@@ -40,6 +40,7 @@ JOBS = {
     "group_daily_size": membership.group_daily_size,
     "group_daily_size_approx": membership.group_daily_size_approx,
     "membership_changes": membership.membership_changes,
+    "group_member_flows": membership.group_member_flows,
     "membership_history": membership.membership_history,
     "membership_quality_report": membership.membership_quality_report,
     "profile_upsert": profiles.profile_upsert,
@@ -130,6 +131,9 @@ JOBS = {
     "cohort_profile_change": cohorts.cohort_profile_change,
     "from_values": basics.requested_key_rows,
     "action_funnel": insights.action_funnel,
+    "action_sequences": insights.action_sequences,
+    "campaign_test_split": insights.campaign_test_split,
+    "user_data_erasure": insights.user_data_erasure,
     "audience_max_reach": insights.audience_max_reach,
     "line_search": insights.line_search,
     "campaign_uplift": insights.campaign_uplift,

@@ -76,6 +76,11 @@ def membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.changes(read_table(spark, tables_dir, "membership"))
 
 
+def group_member_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users moved from which group to which on each day."""
+    return M.flows(read_table(spark, tables_dir, "membership"))
+
+
 def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership periods: one row per user, group and run of consecutive days."""
     return M.history(read_table(spark, tables_dir, "membership"))
