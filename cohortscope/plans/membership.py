@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from cohortscope.operators import membership as M
 from cohortscope.operators.cohorts import DEFAULT_DAY
 from cohortscope.session import fresh_dir
-from cohortscope.sinks.tables import write_partitions
+from cohortscope.sinks.tables import cached, write_partitions
 from cohortscope.sources.tables import SCHEMAS, read_table
 
 CLEAN_SCHEMA = T.StructType([
@@ -26,12 +26,14 @@ def load_membership(raw: DataFrame, target: str, quarantine: str) -> None:
     ``target`` partitioned by dt, and bad rows with a reason into ``quarantine``.
 
     In both tables the days present in ``raw``, and no others, are replaced, so reloading
-    a day is idempotent and a stopped load is repaired by running it again.
+    a day is idempotent and a stopped load is repaired by running it again.  The raw rows
+    are read once and kept until both tables are written.
     """
-    days = [row.dt for row in raw.select("dt").distinct().collect()]
-    good, bad = M.split_good_bad(raw)
-    write_partitions(M.collapse_deliveries(good), target, ["dt"], days)
-    write_partitions(bad, quarantine, ["dt"], days)
+    with cached(raw) as rows:
+        days = [row.dt for row in rows.select("dt").distinct().collect()]
+        good, bad = M.split_good_bad(rows)
+        write_partitions(M.collapse_deliveries(good), target, ["dt"], days)
+        write_partitions(bad, quarantine, ["dt"], days)
 
 
 def read_clean_membership(spark: SparkSession, target: str) -> DataFrame:

@@ -14,6 +14,8 @@
 
 Late rows need no special handling: whatever their event time, they land in
 the state of their partition and its result is renewed.
+
+``CountTable`` is the sink for plain counts, which need no state besides Spark's.
 """
 
 from __future__ import annotations
@@ -92,6 +94,48 @@ class IncrementalTable:
         return read_or_empty(self.spark, self.table_schema, self.table_path)
 
 
+class CountTable:
+    """Running counts that Spark's own streaming state keeps, as a table of changed rows.
+
+    A batch in update mode brings the new count of every key it touched, and only those rows are written.
+    Counts never fall, so the greatest one of a key is the current one, and a replayed batch changes nothing.  Every
+    ``period`` batches the counts so far are written again together with the batch, and readers start from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, value: str, period: int = 100):
+        """``schema`` holds the keys and the count, whose column is ``value``."""
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/counts"
+        self.schema = schema
+        self.value = value
+        self.period = period
+
+    def _since_last_summary(self, rows: DataFrame) -> tuple[DataFrame, int | None]:
+        """Current counts among ``rows``, and the period they start from."""
+        last = rows.agg(F.max("period")).first()[0]
+        keys = [f.name for f in self.schema.fields if f.name != self.value]
+        counts = rows.where(F.col("period") == last).groupBy(*keys).agg(F.max(self.value).alias(self.value))
+        return counts.select(*self.schema.names), last
+
+    def _rows(self) -> DataFrame:
+        added = [T.StructField("period", T.LongType()), T.StructField("batch", T.LongType())]
+        return read_or_empty(self.spark, T.StructType(self.schema.fields + added), self.path)
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Write the changed counts of one micro-batch."""
+        period = batch_id // self.period
+        before, last = self._since_last_summary(self._rows().where(F.col("batch") < batch_id))
+        rows = changed.select(*self.schema.names)
+        if last is not None and last < period:
+            rows = rows.unionByName(before)
+        placed = rows.withColumn("period", F.lit(period).cast("long")).withColumn("batch", F.lit(batch_id).cast("long"))
+        write_partitions(placed, self.path, ["period", "batch"])
+
+    def read(self) -> DataFrame:
+        """The current counts (empty before the first non-empty batch)."""
+        return self._since_last_summary(self._rows())[0]
+
+
 def read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
     """A Parquet table, or no rows if it is not there yet."""
     try:
@@ -103,14 +147,14 @@ def read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) ->
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True,
-                  processing_time: str | None = None):
+                  processing_time: str | None = None, mode: str = "append"):
     """Start ``stream`` into ``handler`` (a foreachBatch function).
 
     With ``trigger_once`` the query processes everything available, in as many
     micro-batches as the source limits allow, and the call returns when it has
     caught up; otherwise the running query is returned.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if trigger_once:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()

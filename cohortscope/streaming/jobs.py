@@ -22,7 +22,7 @@ from cohortscope.session import fresh_dir
 from cohortscope.sinks.tables import write_partitions
 from cohortscope.sources.files import stream_glob
 from cohortscope.sources.tables import SCHEMAS, table_path
-from cohortscope.streaming.incremental import IncrementalTable, run_available, stored_setting
+from cohortscope.streaming.incremental import CountTable, IncrementalTable, run_available, stored_setting
 
 _TS = T.TimestampNTZType()
 BUCKETS = 64
@@ -105,24 +105,19 @@ def start_group_size(spark: SparkSession, source: str, root: str, checkpoint: st
 
 # -- hourly phone events per action ------------------------------------------------------------------
 
-PHONE_DELTA = _schema(("window_start", _TS), ("action", T.StringType()), ("events", T.LongType()),
-                      ("month", T.StringType()))
+PHONE_COUNTS = _schema(("window_start", _TS), ("action", T.StringType()), ("events", T.LongType()))
+
+
+def _start_counts(table: CountTable, counts: DataFrame, checkpoint: str, trigger_once: bool):
+    return table, run_available(counts, table.apply, checkpoint, trigger_once, mode="update")
 
 
 def start_phone_counts(spark: SparkSession, source: str, root: str, checkpoint: str,
                        trigger_once: bool = True, max_files: int | None = None):
     """Events per (hour of log_time, action), whatever the arrival order."""
-    table = IncrementalTable(
-        spark, root, PHONE_DELTA, PHONE_DELTA, "month",
-        lambda d: d.groupBy("month", "window_start", "action").agg(F.sum("events").alias("events")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        hourly = batch.groupBy(_hour("log_time").alias("window_start"), "action") \
-            .agg(F.count(F.lit(1)).alias("events"))
-        table.apply(hourly.withColumn("month", _month("window_start")), batch_id)
-
-    return table, run_available(file_stream(spark, source, "phone_log", max_files), handle, checkpoint,
-                                trigger_once)
+    log = file_stream(spark, source, "phone_log", max_files)
+    counts = log.groupBy(_hour("log_time").alias("window_start"), "action").agg(F.count(F.lit(1)).alias("events"))
+    return _start_counts(CountTable(spark, root, PHONE_COUNTS, "events"), counts, checkpoint, trigger_once)
 
 
 # -- current campaign state ----------------------------------------------------------------------------
@@ -178,27 +173,15 @@ def start_campaign_hourly(spark: SparkSession, source: str, root: str, checkpoin
 
 # -- space-separated token counts ----------------------------------------------------------------------
 
-WORD_DELTA = _schema(("word", T.StringType()), ("cnt", T.LongType()), ("bucket", T.IntegerType()))
+WORD_COUNTS = _schema(("word", T.StringType()), ("cnt", T.LongType()))
 
 
 def start_word_count(spark: SparkSession, source: str, root: str, checkpoint: str,
-                     trigger_once: bool = True, max_files: int | None = None, buckets: int = BUCKETS):
-    """Token counts of the lines received so far (same tokens as ``word_count``).
-
-    ``buckets`` is the number of partitions of a new table; an existing one keeps its own.
-    """
-    buckets = stored_setting(spark, root, "buckets", buckets)
-    table = IncrementalTable(spark, root, WORD_DELTA, WORD_DELTA, "bucket",
-                             lambda d: d.groupBy("bucket", "word").agg(F.sum("cnt").alias("cnt")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(F.explode(space_tokens("value")).alias("word")).groupBy("word") \
-            .agg(F.count(F.lit(1)).alias("cnt"))
-        table.apply(counts.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")),
-                    batch_id)
-
-    return table, run_available(file_stream(spark, source, "text_lines", max_files), handle, checkpoint,
-                                trigger_once)
+                     trigger_once: bool = True, max_files: int | None = None):
+    """Token counts of the lines received so far (same tokens as ``word_count``)."""
+    lines = file_stream(spark, source, "text_lines", max_files)
+    counts = lines.select(F.explode(space_tokens("value")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return _start_counts(CountTable(spark, root, WORD_COUNTS, "cnt"), counts, checkpoint, trigger_once)
 
 
 # -- one pass over a raw table --------------------------------------------------------------------------

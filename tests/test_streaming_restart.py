@@ -1,17 +1,22 @@
 """Streaming jobs survive a stop and restart, and a replayed micro-batch counts once."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortscope.plans import activity, membership, text
 from cohortscope.sources.tables import read_table
 from cohortscope.streaming import jobs
+from cohortscope.streaming.incremental import CountTable
 from compare import spark_rows
 from sessions import tables_dir
 
+WORD_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType()), T.StructField("bucket", T.IntegerType())])
+
 
 def _landing(spark, table, parts):
     """Split a raw table into ``parts`` Parquet files in a new landing folder (made for the test)."""
@@ -62,7 +67,7 @@ def test_campaign_status_stream_restart_equals_latest_status(spark):
 
 def test_replayed_batch_is_not_counted_twice(spark):
     root = tempfile.mkdtemp(prefix="replay-")
-    table = jobs.IncrementalTable(spark, root, jobs.WORD_DELTA, jobs.WORD_DELTA, "bucket",
+    table = jobs.IncrementalTable(spark, root, WORD_STATE, WORD_STATE, "bucket",
                                   lambda d: d.groupBy("bucket", "word").agg(F.sum("cnt").alias("cnt")))
     delta = spark.createDataFrame([("a", 2, 1), ("b", 1, 3)], "word string, cnt long, bucket int")
     table.apply(delta, 0)
@@ -94,9 +99,9 @@ def test_other_streams_restart_equal_batch_results(spark, table, starter, batch_
 
 def test_files_read_per_batch_do_not_grow(spark):
     root = tempfile.mkdtemp(prefix="stream-")
-    table = jobs.IncrementalTable(spark, root, jobs.WORD_DELTA, jobs.WORD_DELTA, "bucket",
+    table = jobs.IncrementalTable(spark, root, WORD_STATE, WORD_STATE, "bucket",
                                   lambda d: d.groupBy("bucket", "word").agg(F.sum("cnt").alias("cnt")))
-    delta = spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], jobs.WORD_DELTA).coalesce(1)
+    delta = spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], WORD_STATE).coalesce(1)
     files = []
     for batch in range(20):
         table.apply(delta, batch)
@@ -105,6 +110,22 @@ def test_files_read_per_batch_do_not_grow(spark):
     assert {tuple(r) for r in table.read().select("word", "cnt").collect()} == {("a", 20), ("b", 40)}
 
 
+def test_running_counts_survive_replays_and_summaries(spark):
+    table = CountTable(spark, tempfile.mkdtemp(prefix="counts-"), jobs.WORD_COUNTS, "cnt", period=3)
+    assert table.read().collect() == []
+    for batch in range(8):
+        # Made-up batches: one word in all of them, one per batch, one without a name; every second batch arrives twice.
+        changed = spark.createDataFrame([("a", batch + 1), (f"w{batch}", 1), (None, 2 * batch + 1)], jobs.WORD_COUNTS)
+        for _ in range(1 + batch % 2):
+            table.apply(changed.limit(0) if batch == 3 else changed, batch)
+        words = {f"w{b}": 1 for b in range(batch + 1) if b != 3}
+        seen = 2 if batch == 3 else batch
+        assert {r.word: r.cnt for r in table.read().collect()} == {"a": seen + 1, None: 2 * seen + 1} | words
+    # Readers start from the last summary.
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*period#\d+L? = 2\)", plan)
+
+
 def test_hours_are_cut_without_a_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortscope.operators import audiences, membership, sequences
 from cohortscope.plans import insights
 from cohortscope.session import checkpoint_root
-from cohortscope.sources.tables import SCHEMAS
+from cohortscope.sources.tables import SCHEMAS, read_table
 from compare import spark_rows
 from sessions import tables_dir
 
@@ -66,9 +66,10 @@ def test_moves_between_groups(spark):
     assert {(r.dt, r.from_group, r.to_group): r.users for r in membership.flows(table).collect()} == {("20260302", *k): n for k, n in wanted.items()}
 
 
-def test_moves_read_the_table_once_or_reuse_it(spark):
-    plan = membership.changes(spark.read.schema(SCHEMAS["membership"]).parquet(f"{tables_dir('sf0.001')}/membership.parquet"))
-    assert plan._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+def test_membership_is_read_once(spark):
+    table, profile = (read_table(spark, tables_dir("sf0.001"), name) for name in ("membership", "user_profile"))
+    for found, scans in ((membership.changes(table), 1), (membership.quality_report(table, profile), 2)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == scans
 
 
 @pytest.mark.parametrize("percent", [0, 7, 10, 50, 100])
