@@ -131,9 +131,20 @@ def check_shards(found, expected, count):
 
 @pytest.mark.parametrize("name", ["sf0.1", "odd"])
 def test_shards_are_even(spark, name):
-    size = check_shards(by_id(jobs.document_shards(spark, tables_dir(name))), texts(spark, name), 24)
+    found, expected = by_id(jobs.document_shards(spark, tables_dir(name))), texts(spark, name)
+    size = check_shards(found, expected, 24)
     if name == "sf0.1":
         assert max(size.values()) < 1.02 * min(size.values())
+        assert len({(text, found[i].shard) for i, text in expected.items()}) == len(set(expected.values()))
+
+
+def test_shards_keep_heavy_texts_whole_where_they_fit(spark):
+    # Made-up texts: one fills most of a shard, another two shards, the rest is small.
+    rows = [(i, "most of one " * 20 if i < 270 else "two shards " * 20 if i < 940 else f"text {i} " * 20) for i in range(1500)]
+    found = by_id(shards.assign(spark.createDataFrame(rows, "doc_id long, text string"), 4))
+    size = check_shards(found, dict(rows), 4)
+    assert max(size.values()) < 1.1 * min(size.values())
+    assert len({found[i].shard for i in range(270)}) == 1 and len({found[i].shard for i in range(270, 940)}) > 1
 
 
 def test_shards_split_a_hot_text_and_keep_others_together(spark, odd):
