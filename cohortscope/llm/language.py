@@ -22,7 +22,6 @@ WINDOW = 64
 TILE = 2048
 HIDDEN = 6
 SAMPLE_DOCUMENTS = 4000
-WINDOWS_PER_DOCUMENT = 8
 
 _LETTER = np.zeros(256, np.float32)
 _LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = _LETTER[0x80:] = 1
@@ -134,8 +133,11 @@ class LanguageModel:
 
 
 def train(data: np.ndarray, labels: np.ndarray, languages: list[str], steps: int = 160, rows: int = 256, rate: float = 0.02,
-          hidden: int = HIDDEN, seed: int = 0) -> LanguageModel:
-    """Minimise the cross-entropy of every letter's label with Adam; each batch draws all languages equally often."""
+          hidden: int = HIDDEN, seed: int = 0, weights_of_rows: np.ndarray | None = None) -> LanguageModel:
+    """Minimise the cross-entropy of every letter's label with Adam; each batch draws all languages equally often.
+
+    Within a language, windows are drawn by ``weights_of_rows``, or all alike.
+    """
     rng = np.random.default_rng(seed)
     n, kinds = hidden, len(languages)
     layer = lambda: [rng.normal(0, 0.3, (3, 256, n)), rng.normal(0, n ** -0.5, (3, n, n))]
@@ -143,8 +145,10 @@ def train(data: np.ndarray, labels: np.ndarray, languages: list[str], steps: int
     model = LanguageModel(languages, Direction(*weights[:2]), Direction(*weights[2:4]), weights[4], weights[5])
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     of_kind = [np.flatnonzero(labels == i) for i in range(kinds)]
+    reach = [np.cumsum(np.ones(len(of)) if weights_of_rows is None else weights_of_rows[of]) for of in of_kind]
     for step in range(1, steps + 1 if kinds > 1 else 1):
-        picked = np.concatenate([rng.choice(of, -(-rows // kinds)) for of in of_kind])
+        picked = np.concatenate([of[np.searchsorted(upto[:-1], rng.random(-(-rows // kinds)) * upto[-1], "right")]
+                                 for of, upto in zip(of_kind, reach, strict=True)])
         x, y = np.ascontiguousarray(data[picked].T, np.intp), labels[picked]
         traces: tuple[list, list] = ([], [])
         ahead, back = model.forward.states(x, traces[0]), model.backward.states(x[::-1], traces[1])[::-1]
@@ -169,8 +173,8 @@ def fit_language(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, **op
     """Learn from docs (doc_id, text, lang) with a language; None if there is none.
 
     Of a language with more than ``sample_documents`` rows, about that many are taken, by the hash of their ids; of
-    rarer ones all, so that every language is learned.  Each text gives at most ``WINDOWS_PER_DOCUMENT`` windows, spread
-    over its whole length.
+    rarer ones all, so that every language is learned.  All windows of these texts can be drawn in training; a text is drawn as
+    often as any other of its language, however long it is.
     """
     labelled = docs.where("lang is not null and text is not null")
     shares = labelled.groupBy("lang").agg((F.lit(sample_documents) / F.count("*")).alias("share"))
@@ -182,21 +186,20 @@ def fit_language(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, **op
             row = 0
             for chunk in flat.chunks(batch.column(0)):
                 data, owners = windows_of(chunk)
-                count = np.bincount(owners, minlength=chunk.rows)[owners]
-                number = np.arange(len(owners)) - np.searchsorted(owners, owners)
-                most = np.minimum(count, WINDOWS_PER_DOCUMENT)
-                picked = np.flatnonzero(number * most // np.maximum(count, 1) != (number - 1) * most // np.maximum(count, 1))
-                langs = batch.column(1).slice(row, chunk.rows).take(pa.array(owners[picked]))
-                yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in data[picked]], pa.binary()), langs], ["window", "lang"])
+                ends = np.searchsorted(owners, np.arange(chunk.rows + 1)) * WINDOW
+                whole = pa.Array.from_buffers(pa.large_binary(), chunk.rows, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data.tobytes())])
+                yield pa.RecordBatch.from_arrays([whole.cast(pa.binary()), batch.column(1).slice(row, chunk.rows)], ["windows", "lang"])
                 row += chunk.rows
 
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang")
-             .mapInArrow(cut, "window binary, lang string").toPandas().sort_values(["lang", "window"]))
+             .mapInArrow(cut, "windows binary, lang string").where("length(windows) > 0").toPandas().sort_values(["lang", "windows"]))
     if not len(found):
         return None
     languages = sorted(found["lang"].unique())
-    data = np.frombuffer(b"".join(found["window"]), np.uint8).reshape(-1, WINDOW)
-    return train(data, np.searchsorted(languages, found["lang"]), languages, **options)
+    count = found["windows"].str.len().to_numpy(np.int64) // WINDOW
+    data = np.frombuffer(b"".join(found["windows"]), np.uint8).reshape(-1, WINDOW)
+    labels = np.repeat(np.searchsorted(languages, found["lang"]), count)
+    return train(data, labels, languages, weights_of_rows=np.repeat(1 / count, count), **options)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
