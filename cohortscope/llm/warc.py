@@ -42,6 +42,7 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
 
     Of pages with equal payloads of at least ``REVISIT_FROM_BYTES`` bytes, the one with the
     largest page_id is stored; the others become revisits of it.  Null html is an empty payload.
+    A page without page_id is always stored, under the name of its payload.
     Control characters and spaces in an address are percent-encoded.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
@@ -49,10 +50,11 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
     stored = (pages.where(F.octet_length("html") >= REVISIT_FROM_BYTES)
               .groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     pages = pages.join(stored, "digest", "left")
+    name = F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("unnamed "), "digest"))
     again = F.coalesce(F.col("page_id") != F.col("original"), F.lit(False))
     target = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
     common = {"WARC-Date": captured, "WARC-Target-URI": target}
-    own = _record_id("response", F.col("page_id"))
+    own = _record_id("response", name)
     http = F.concat(F.lit(CRLF.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "])),
                     F.octet_length("html").cast("string"), F.lit(CRLF * 2), F.when(again, "").otherwise(F.col("html")))
     response = _record(F.when(again, "revisit").otherwise("response"), {
@@ -61,13 +63,13 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
         "WARC-Refers-To": F.when(again, _record_id("response", F.col("original"))),
     }, http)
     request = _record("request", {
-        "WARC-Record-ID": _record_id("request", F.col("page_id")), "WARC-Concurrent-To": own, **common,
+        "WARC-Record-ID": _record_id("request", name), "WARC-Concurrent-To": own, **common,
         "Content-Type": "application/http; msgtype=request",
     }, F.concat(F.lit("GET "), F.coalesce(target, F.lit("/")), F.lit(f" HTTP/1.1{CRLF * 2}")))
     metadata = _record("metadata", {
-        "WARC-Record-ID": _record_id("metadata", F.col("page_id")), "WARC-Concurrent-To": own, **common,
+        "WARC-Record-ID": _record_id("metadata", name), "WARC-Concurrent-To": own, **common,
         "Content-Type": "application/warc-fields",
-    }, F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(CRLF)))
+    }, F.concat(F.lit("page-id: "), name, F.lit(CRLF)))
     # The two line breaks that end a record come from the writer's line separator.
     (pages.select(F.explode(F.array(request, response, metadata)).alias("value"))
      .write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
@@ -151,11 +153,14 @@ def assemble(records: DataFrame) -> DataFrame:
 
 
 def round_trip(pages: DataFrame, path: str) -> DataFrame:
-    """Write ``pages`` to archives, read them back, and return the digest, type and origin of every capture."""
+    """Write ``pages`` to archives, read them back, and return the digest, type and origin of every capture.
+
+    Rows delivered twice under one page_id, or without one but with equal html, are one capture.
+    """
     write_archives(pages, path)
     records = keep(read_records(pages.sparkSession, path, payloads=False), "warc-records")
-    page = F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"page-id: (-?\d+)", 1).cast("long")
-    found = assemble(records).select(page.alias("page_id"), "response.*")
+    page = F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"page-id: (-?\d+)", 1).try_cast("long")
+    found = assemble(records.dropDuplicates(["record_id"])).select(page.alias("page_id"), "response.*")
     origins = found.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("origin"))
     return found.join(origins, "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("origin").alias("refers_to"))

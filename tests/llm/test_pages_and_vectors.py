@@ -7,6 +7,7 @@ import io
 import math
 import os
 import re
+from collections import Counter
 
 import pytest
 
@@ -83,6 +84,16 @@ def test_archives_give_back_every_page(spark, pages, tmp_path):
         check_captures(jobs.page_archives(spark, tables_dir(name)).collect(), {r.page_id: (r.html or "").encode() for r in rows})
 
 
+def test_archives_of_repeated_and_unnamed_pages(spark, tmp_path):
+    # Made-up pages: one delivered twice, one without an id whose text another page has too, one without anything.
+    long = "<p>text</p>" * 200
+    rows = [(1, "u", long), (1, "u", long), (2, "u", long), (None, "u", long), (None, None, None), (3, None, "x")]
+    found = warc.round_trip(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a")).collect()
+    assert Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found) == Counter(
+        [(1, len(long), "revisit", 2), (2, len(long), "response", None), (None, len(long), "response", None),
+         (None, 0, "response", None), (3, 1, "response", None)])
+
+
 def test_records_of_other_writers_are_read(spark, tmp_path):
     # A made-up archive: one gzip member per record, a capture without request.
     record = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <%s>\r\nContent-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
