@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from cohortscope.llm.tables import keep
 
 
+HOT = 1000
+
+
+def attach(pairs: DataFrame, least: DataFrame, key: str, total: int) -> DataFrame:
+    """``pairs`` with the ``least`` neighbour of their node ``key``.
+
+    A node with over a thousandth of all ``total`` pairs would bring them all to one task.  There can be 2,000 such
+    nodes at most, so they are broadcast and their pairs stay where they are.
+    """
+    hot = F.broadcast(least.where(F.col("n") > total // HOT).drop("n"))
+    other = least.where(F.col("n") <= total // HOT).drop("n")
+    return pairs.join(hot, key).unionByName(pairs.join(hot, key, "left_anti").join(other, key))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The component of every node: ``node`` and ``root``, the smallest node that it reaches.
 
@@ -26,9 +40,10 @@ def components(edges: DataFrame) -> DataFrame:
                 pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state
         least = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least")))
-        pairs = (pairs.join(least, "b").select("a", F.least("b", "least").alias("b")).distinct())
-        least = pairs.groupBy("a").agg(F.min("b").alias("least"))
-        pairs = (pairs.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"), F.count("*").alias("n")))
+        pairs = (attach(pairs, least, "b", state[0]).select("a", F.least("b", "least").alias("b")).distinct())
+        pairs = keep(pairs, "components")
+        least = pairs.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+        pairs = (attach(pairs, least, "a", state[0]).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .unionByName(least.select("a", F.col("least").alias("b"))).distinct())
         pairs = keep(pairs, "components")

@@ -5,9 +5,10 @@
 2. A class gets a SuperMinHash signature: each shingle ranks the slots by a
    permutation of its own, one rank per round, and rounds stop once all slots are filled.
 3. Bands of the signature are hashed; classes that share a band belong to one cluster.
-4. Inside a cluster, all sets are compared exactly.  A cluster is cut into blocks that share a
-   few anchor documents.  After that, only classes outside a cluster's main group are
-   compared with the other blocks, so a large group costs little more than its size.
+4. Inside a small cluster, all sets are compared exactly.  A large one is cut into blocks that share a
+   few anchor documents, which joins most copies.  Then it falls apart into parts: similar sets agree in one
+   of their rarest shingles, so pages that share a template only end up apart.  In each part, only classes outside the
+   main group are compared with the other blocks.  So neither a large group nor a template costs much more than its size.
 5. Linked classes are grouped; the smallest doc_id names the group.
 """
 
@@ -30,6 +31,7 @@ BAND_ROWS = 7
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 1 << 20
 ANCHORS = 64
+USUAL = 4
 COLUMNS = 8192
 ELEMENTS = 1 << 18
 
@@ -183,7 +185,12 @@ def groups(linked: np.ndarray) -> np.ndarray:
 
 
 def compare(blocks: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links found inside each block of ``blocks`` (cluster, block, doc_id, text): edges to the first member of each group."""
+    """Links found inside each block of ``blocks`` (cluster, block, doc_id, role, text): edges a, b to the first member of each group.
+
+    ``role`` is 0, 1 for an anchor or 2 for an anchor of another block.  A block with anchors also lists its unusual
+    shingles, those in fewer than ``USUAL`` anchors: ``shingle``, null for links, with the document a and its cluster b.
+    """
+    names = ["a", "b", "shingle"]
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(stream, 2):
@@ -198,11 +205,42 @@ def compare(blocks: DataFrame, size: int, percent: int) -> DataFrame:
             found, owners = (np.concatenate(p) for p in zip(*parts, strict=True))
             first = groups(links(found, owners, len(ids), percent))
             other = first != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[first[other]])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[first[other]]), pa.nulls(int(other.sum()), pa.int64())], names)
+            role = block.column("role").to_numpy()
+            if role.any():
+                anchored, count = np.unique(found[role[owners] > 0], return_counts=True)
+                rare = (role[owners] < 2) & ~np.isin(found, anchored[count >= USUAL])
+                cluster = np.full(int(rare.sum()), block.column("cluster")[0].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(ids[owners[rare]]), pa.array(cluster), pa.array(found[rare].view(np.int64))], names)
 
     # A block goes to one task, where sorting brings its rows together.
-    return (blocks.select("cluster", "block", "doc_id", "text").repartition("cluster", "block")
-            .sortWithinPartitions("cluster", "block", "doc_id").mapInArrow(run, "a long, b long"))
+    return (blocks.select("cluster", "block", "doc_id", "role", "text").repartition("cluster", "block")
+            .sortWithinPartitions("cluster", "block", "doc_id").mapInArrow(run, "a long, b long, shingle long"))
+
+
+def parts(members: DataFrame, unusual: DataFrame, percent: int) -> DataFrame:
+    """Cut clusters into parts that no link crosses: ``members`` (cluster, doc_id, n_shingles) with a new ``cluster``.
+
+    Two sets that are similar enough share over ``percent`` per cent of either.  So with all shingles in one order,
+    they agree in one of the first ``n - percent * n / 100 + 1``.  The order is the rarest first,
+    those not in ``unusual`` (doc_id, cluster, shingle) last.  Who shares none of these first shingles is linked with nobody and left out;
+    whose first shingles include usual ones, goes to one common part of the cluster.
+    """
+    counts = keep(unusual.groupBy("cluster", "shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")), "shingles")
+    own = counts.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    left = (members.join(own, "doc_id", "left").select("cluster", "doc_id", (first - F.coalesce("own", F.lit(0))).alias("room"))
+            .where("room > 0"))
+    rarest = Window.partitionBy("doc_id").orderBy("n", "shingle")
+    shared = (unusual.join(counts.where("n > 1").drop("doc_id"), ["cluster", "shingle"]).join(left.drop("cluster"), "doc_id")
+              .withColumn("place", F.row_number().over(rarest)).where("place <= room"))
+    shared = keep(shared.select("cluster", "shingle", "doc_id"), "rarest")
+    heads = shared.groupBy("cluster", "shingle").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    edges = shared.join(heads, ["cluster", "shingle"]).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    found = shared.groupBy("doc_id").agg(F.count("*").alias("found"))
+    usual = left.join(found, "doc_id", "left").where("coalesce(found, 0) < room")
+    joined = components(edges.unionByName(usual.select(F.col("doc_id").alias("a"), F.col("cluster").alias("b"))))
+    return members.join(joined, F.col("node") == F.col("doc_id")).select("doc_id", "n_shingles", F.col("root").alias("cluster"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
@@ -230,26 +268,32 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     # Anchors stand in every block of their cluster, so that the blocks' groups meet.
     order = Window.partitionBy("cluster").orderBy(F.xxhash64("doc_id"))
     anchors = (texts.where("blocks > 1").select("cluster", "doc_id").withColumn("place", F.row_number().over(order))
-               .where(F.col("place") <= ANCHORS).select("doc_id"))
-    copied = texts.join(anchors, "doc_id", "left_semi")
-    others = copied.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("to <> block")
-    edges = keep(compare(texts.unionByName(others.withColumn("block", F.col("to")).drop("to")), size, percent), "links")
-
-    # What is outside the main group of a cluster meets every block.  It comes in as few sides as
-    # its own size needs, since each side brings the whole cluster along.
-    grouped = texts.where("blocks > 1").drop("text").join(components(edges), F.col("node") == F.col("doc_id"), "left").select(
-        "cluster", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
+               .where(F.col("place") <= ANCHORS).select("doc_id", F.lit(1).alias("role")))
+    placed = texts.join(anchors, "doc_id", "left").fillna(0, ["role"])
+    others = texts.join(anchors, "doc_id").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("to <> block")
+    others = others.withColumn("block", F.col("to")).withColumn("role", F.lit(2)).drop("to")
+    compared = keep(compare(placed.unionByName(others), size, percent), "links")
+    edges = compared.where("shingle is null").select("a", "b")
+    unusual = compared.where("shingle is not null").select(F.col("a").alias("doc_id"), F.col("b").alias("cluster"), "shingle")
+
+    # What is outside the main group of a part meets every block of it.  It comes in as few sides as
+    # its own size needs, since each side brings the whole part along.
+    large = texts.where("blocks > 1").select("cluster", "doc_id", "n_shingles")
+    grouped = keep(parts(large, unusual, percent).join(components(edges), F.col("node") == F.col("doc_id"), "left").select(
+        "cluster", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")), "parts")
     main = (grouped.groupBy("cluster", "root").count().groupBy("cluster")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main")))
     rest = grouped.join(main, "cluster").where("root <> main")
-    sided = texts.join(rest.groupBy("cluster").agg(fitting.alias("sides")), "cluster")
-    left = (sided.join(rest.select("doc_id"), "doc_id", "left_semi")
+    extent = grouped.groupBy("cluster").agg(fitting.alias("blocks")).join(rest.groupBy("cluster").agg(fitting.alias("sides")), "cluster")
+    sided = (grouped.join(main, "cluster").join(extent, "cluster").join(docs, "doc_id")
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).withColumn("role", F.lit(0)))
+    left = (sided.where("root <> main")
             .withColumn("side", F.pmod(F.xxhash64("doc_id", F.lit("rest")), F.col("sides")).cast("int"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     right = sided.withColumn("side", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).withColumn("with", F.col("block"))
     crossed = left.unionByName(right).withColumn("block", F.col("side") * F.col("blocks") + F.col("with"))
     crossed = crossed.dropDuplicates(["cluster", "block", "doc_id"])
-    edges = edges.unionByName(compare(crossed, size, percent))
+    edges = edges.unionByName(compare(crossed, size, percent).select("a", "b"))
 
     found = components(edges).select(F.col("node").alias("class"), "root")
     named = classes.join(found, "class", "left").select(*name, F.coalesce("root", "class").alias("component"))

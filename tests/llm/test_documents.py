@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortscope.llm import bpe, jobs, language, mixing, near_duplicates, quality_classifier, quality_rules, shards
+from cohortscope.llm.components import components as graph_components
 from sessions import tables_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -210,6 +211,31 @@ def test_near_duplicates_in_a_large_group(spark, monkeypatch):
     assert {i: r.component_id for i, r in found.items()} == components({i: shingle_set(t) for i, t in sorted(rows)}, 85)
 
 
+def test_near_duplicates_among_pages_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", 8)
+    monkeypatch.setattr(near_duplicates, "USUAL", 3)
+    crossed, compare = [], near_duplicates.compare
+    monkeypatch.setattr(near_duplicates, "compare", lambda blocks, *rest: crossed.append(blocks) or compare(blocks, *rest))
+    # Made-up pages: the same 200 words, then up to 90 of their own; every fourth page has a near copy, some have many.
+    rng, template, rows = np.random.default_rng(4), [f"t{i}" for i in range(200)], []
+    for page in range(300):
+        own = [f"w{n}" for n in rng.integers(0, 3000, rng.integers(60, 90) if page % 10 else 5)]
+        for copy in range(30 if page in (50, 51) else 1 + (page % 4 == 0)):
+            rows.append((len(rows), " ".join(template + own + [f"c{copy}"] * (copy > 0))))
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85))
+    assert {i: r.component_id for i, r in found.items()} == components({i: shingle_set(t) for i, t in rows}, 85)
+    # After the first blocks, most pages without a copy are compared with nothing.
+    assert crossed[1].select("doc_id").distinct().count() < len(rows) - 150
+
+
+def test_components_of_stars_and_chains(spark):
+    # Made-up edges: one node with 3,000 neighbours, a chain of 40, a loop and a repeated edge.
+    edges = [(7, i) for i in range(1000, 4000)] + [(i, i + 1) for i in range(100, 140)] + [(5, 5), (8, 9), (9, 8), (8, 9)]
+    found = {r.node: r.root for r in graph_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {7: 7, 8: 8, 9: 8} | dict.fromkeys(range(1000, 4000), 7) | dict.fromkeys(range(100, 141), 100)
+
+
 def test_near_duplicates_on_odd_rows(spark, odd):
     found = by_id(near_duplicates.near_duplicates(odd, 3, 85))
     assert {i: r.component_id for i, r in found.items()} == components({i: shingle_set(t or "") for i, t in enumerate(ODD)}, 85)
