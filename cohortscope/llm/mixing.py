@@ -19,6 +19,7 @@ from cohortscope.llm.tables import keep
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 4096
+BROADCAST_SETS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -39,42 +40,72 @@ def targets(sizes: dict, weights: dict, total: float, most: float) -> dict[objec
     return out
 
 
-def route(supply: dict[str, int], members: dict[str, Sequence], quota: dict[object, float], repeats: int) -> dict[str, float]:
-    """Words that each set of sources gives, by cheapest augmenting paths.
+class Flow:
+    """Largest flow from node 0 to node 1, raised along all shortest open paths at a time."""
+
+    def __init__(self, nodes: int) -> None:
+        self.out: list[list[int]] = [[] for _ in range(nodes)]
+        self.head: list[int] = []
+        self.room: list[float] = []  # arc i ^ 1 runs back, and its room is the flow of arc i
+
+    def add(self, a: int, b: int, room: float) -> int:
+        for start, end, free in ((a, b, room), (b, a, 0.0)):
+            self.out[start].append(len(self.head))
+            self.head.append(end)
+            self.room.append(free)
+        return len(self.head) - 2
+
+    def depths(self) -> list[int]:
+        depth = [-1] * len(self.out)
+        depth[0], queue = 0, [0]
+        for node in queue:
+            for i in self.out[node]:
+                if self.room[i] > 1e-6 and depth[self.head[i]] < 0:
+                    depth[self.head[i]] = depth[node] + 1
+                    queue.append(self.head[i])
+        return depth
+
+    def fill(self) -> None:
+        while (depth := self.depths())[1] > 0:
+            tried, path, node = [0] * len(self.out), [], 0
+            while tried[0] < len(self.out[0]):
+                if node == 1:
+                    amount = min(self.room[i] for i in path)
+                    for i in path:
+                        self.room[i] -= amount
+                        self.room[i ^ 1] += amount
+                    path, node = [], 0
+                elif tried[node] == len(self.out[node]):
+                    node = self.head[path.pop() ^ 1]
+                    tried[node] += 1
+                else:
+                    i = self.out[node][tried[node]]
+                    if self.room[i] > 1e-6 and depth[self.head[i]] == depth[node] + 1:
+                        path.append(i)
+                        node = self.head[i]
+                    else:
+                        tried[node] += 1
 
-    Every set offers its words ``repeats`` times; the k-th time costs ``2k - 1`` a
-    word.  There are as many sets as combinations of sources that occur.
-    """
-    arcs: list[list] = []  # [from, to, room, cost]; arc i ^ 1 runs back
 
-    def add(a, b, room: float, cost: float) -> int:
-        arcs.extend([[a, b, room, cost], [b, a, 0.0, -cost]])
-        return len(arcs) - 2
+def route(supply: dict[str, int], members: dict[str, Sequence], quota: dict[object, float], repeats: int) -> dict[str, float]:
+    """Words that each set of sources gives in the cheapest of the largest flows.
 
-    given = {p: [add("start", ("set", p), float(n), 2 * k + 1) for k in range(repeats)] for p, n in sorted(supply.items()) if n}
-    for p in given:
+    Every set offers its words ``repeats`` times, and each time costs more than the one before.  Nothing else has a
+    cost, so the cheapest paths are those of the first offers until none is open, then those of the second, and so on.
+    """
+    sets = sorted(p for p, n in supply.items() if n)
+    source = {s: i for i, s in enumerate(quota, 2 + len(sets))}
+    flow = Flow(2 + len(sets) + len(quota))
+    for i, p in enumerate(sets, 2):
         for s in members[p]:
-            add(("set", p), ("source", s), float("inf"), 0)
+            flow.add(i, source[s], float("inf"))
     for s, n in quota.items():
-        add(("source", s), "end", n, 0)
-    while True:
-        cost, via = {"start": 0.0}, {}
-        changed = True
-        while changed:
-            changed = False
-            for i, (a, b, room, price) in enumerate(arcs):
-                if room > 1e-6 and a in cost and cost[a] + price < cost.get(b, float("inf")) - 1e-9:
-                    cost[b], via[b], changed = cost[a] + price, i, True
-        if "end" not in cost:
-            return {p: sum(arcs[i ^ 1][2] for i in ids) for p, ids in given.items()}
-        path, node = [], "end"
-        while node != "start":
-            path.append(via[node])
-            node = arcs[via[node]][0]
-        room = min(arcs[i][2] for i in path)
-        for i in path:
-            arcs[i][2] -= room
-            arcs[i ^ 1][2] += room
+        flow.add(source[s], 1, n)
+    offers = []
+    for _ in range(repeats):
+        offers.append([flow.add(0, i, float(supply[p])) for i, p in enumerate(sets, 2)])
+        flow.fill()
+    return {p: sum(flow.room[i ^ 1] for i in ids) for p, *ids in zip(sets, *offers, strict=True)}
 
 
 def mix(docs: DataFrame, weights: Sequence[float] | dict, share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
@@ -113,14 +144,16 @@ def mix(docs: DataFrame, weights: Sequence[float] | dict, share: float = 1.5, mo
     for r in sets:
         whole, rest = divmod(min(flow.get(r.set, 0.0), most * r.words), r.words) if r.words else (0, 0.0)
         plan.append((r.set, r.sources[0], size[r.sources[0]], goal[r.sources[0]], int(whole), float(rest)))
-    plan = F.broadcast(spark.createDataFrame(plan, "set string, source string, source_size long, target double, whole int, rest double"))
+    # Both small tables have a row per set at most; beyond a limit they are joined like any other.
+    small = F.broadcast if len(plan) <= BROADCAST_SETS else lambda df: df
+    plan = small(spark.createDataFrame(plan, "set string, source string, source_size long, target double, whole int, rest double"))
 
     # The slice of each set in which the extra copies end, and the words still wanted there.
     running = F.sum("words").over(Window.partitionBy("set").orderBy("slice"))
     ends = (slices.join(plan.select("set", "rest"), "set").withColumn("running", running)
             .where("running > rest and running - words <= rest")
             .select("set", F.col("slice").alias("last"), (F.col("rest") - F.col("running") + F.col("words")).alias("wanted")))
-    dealt = sized.drop("sources").join(plan, "set").join(F.broadcast(ends), "set", "left")
+    dealt = sized.drop("sources").join(plan, "set").join(small(ends), "set", "left")
     inside = Window.partitionBy("set").orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     edge = dealt.where("slice = last").withColumn("extra", F.sum("size").over(inside) - F.col("size") / 2 <= F.col("wanted"))
     rest = dealt.where("last is null or slice <> last").withColumn("extra", F.coalesce(F.col("slice") < F.col("last"), F.lit(False)))

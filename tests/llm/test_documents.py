@@ -1,6 +1,7 @@
 """Operators that give one row per document, against brute force on the tables and on made-up rows."""
 
 import hashlib
+import itertools
 import os
 import re
 import time
@@ -286,6 +287,37 @@ def test_mix_routes_overlapping_sources(spark, odd):
     assert mixing.mix(odd, [1]).count() == len(ODD) and mixing.mix(odd.limit(0), [1]).count() == 0
 
 
+def test_routes_are_the_cheapest_of_the_largest():
+    rng = np.random.default_rng(8)
+    sources = ["a", "b", "c"]
+    for _ in range(60):
+        # Made-up supplies: three sets of sources, up to three words each, offered twice.
+        members = {str(i): [s for s in sources if rng.random() < 0.6] or ["a"] for i in range(3)}
+        supply = {p: int(rng.integers(0, 4)) for p in members}
+        quota = {s: float(rng.integers(0, 6)) for s in sources}
+        best = None
+        for given in itertools.product(*(range(2 * n + 1) for n in supply.values())):
+            # Amounts fit if no group of sets gives more than all its sources take.
+            chosen = [[p for p, bit in zip(members, bits, strict=True) if bit] for bits in itertools.product((0, 1), repeat=3)]
+            amount = dict(zip(members, given, strict=True))
+            if all(sum(amount[p] for p in some) <= sum(quota[s] for s in {s for p in some for s in members[p]}) for some in chosen):
+                repeated = sum(max(amount[p] - supply[p], 0) for p in members)
+                best = max(best or (-1, 0), (sum(given), -repeated))
+        found = mixing.route(supply, members, quota, 2)
+        assert (sum(found.values()), -sum(max(n - supply[p], 0) for p, n in found.items())) == best
+
+
+def test_routes_of_many_sources():
+    # Made-up sites: 10,000 sources, each with documents of its own and some shared with the next two.
+    members = {f"{i:05d}-{n}": [(i + k) % 10_000 for k in range(n)] for i in range(10_000) for n in (1, 3)}
+    supply = {p: 100 + int(p[:5]) % 70 for p in members}
+    quota = {s: 150.0 + s % 200 for s in range(10_000)}
+    started = time.process_time()
+    found = mixing.route(supply, members, quota, 2)
+    assert time.process_time() - started < 60
+    assert sum(found.values()) == pytest.approx(sum(quota.values()))
+
+
 def test_bpe_agrees_with_the_tokenizers_library(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
     library = Tokenizer.from_file(path)
