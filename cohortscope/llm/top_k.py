@@ -27,7 +27,7 @@ SMALL = float(1 << 20)
 def grid(ids: pa.Array, vectors: pa.Array, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids, in ascending order, and ``floor(scale * x)`` of the usable vectors, one matrix per vector length.
 
-    A vector that is null, or holds a null or a non-finite component, is left out.
+    Rows that repeat both count once.  A vector that is null, or holds a null or a non-finite component, is left out.
     """
     if isinstance(vectors, pa.ChunkedArray):
         vectors, ids = vectors.combine_chunks(), ids.combine_chunks()
@@ -39,8 +39,11 @@ def grid(ids: pa.Array, vectors: pa.Array, scale: float) -> Iterator[tuple[np.nd
         values = np.floor(scale * flat.to_numpy(zero_copy_only=False)).reshape(len(rows), size)
         usable = np.isfinite(values).all(1)
         rows, values = rows[usable], values[usable]
-        order = np.argsort(id_values[rows], kind="stable")
-        yield id_values[rows][order], values[order]
+        order = np.lexsort((*values.T[::-1], id_values[rows])) if len(np.unique(id_values[rows])) < len(rows) else np.argsort(id_values[rows])
+        found, values = id_values[rows][order], values[order]
+        new = np.ones(len(rows), bool)
+        new[1:] = (found[1:] != found[:-1]) | (values[1:] != values[:-1]).any(1)
+        yield found[new], values[new]
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,9 +95,11 @@ def search_block(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray,
                     row, column = best(scores, allowed, k)
                     row, found, score = (np.concatenate(p) for p in zip(held, (row, tile[column], scores[row, column]), strict=True))
                     order = np.lexsort((found, -score, row))
-                    row = row[order]
-                    top = np.arange(len(row)) - np.searchsorted(row, row) < k
-                    held = [row[top], found[order][top], score[order][top]]
+                    merged = np.stack([row, found, score])[:, order]
+                    new = np.ones(len(row), bool)
+                    new[1:] = (merged[:, 1:] != merged[:, :-1]).any(0)
+                    merged = merged[:, new]
+                    held = list(merged[:, np.arange(merged.shape[1]) - np.searchsorted(merged[0], merged[0]) < k])
         yield pa.RecordBatch.from_arrays([pa.array(query_ids[held[0]]), pa.array(held[1]), pa.array(held[2])], ["query_id", "vec_id", "score"])
 
     return vectors.mapInArrow(run, "query_id long, vec_id long, score long")
@@ -107,9 +112,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
     ``floor(scale * x)``.  Ties go to the smaller vec_id.  Only vectors as long
     as the query are compared.  Blocks hold about ``block`` queries, so what is sent
     to the tasks at a time is bounded; each block's lists are written before the next one starts.
+    Rows delivered twice count once.  Of different queries with one vec_id, the smallest vector counts; different
+    vectors with one vec_id are matches of their own.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id is not null")
     queries = queries.select(F.col("vec_id").cast("long"), "embedding").where("vec_id is not null")
+    queries = keep(queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "queries")
     blocks = -(-queries.count() // block)
     lists = []
     for number in range(blocks):
@@ -119,5 +127,5 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
     if not lists:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (reduce(DataFrame.unionByName, lists).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (reduce(DataFrame.unionByName, lists).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

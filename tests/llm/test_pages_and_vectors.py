@@ -133,6 +133,8 @@ def test_search_with_ties_blocks_and_odd_vectors(spark, monkeypatch):
     df = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], "vec_id long, embedding array<double>, score string").repartition(3)
     found = {tuple(r) for r in top_k.top_k(df, df.where("vec_id % 4 = 0 or vec_id > 58"), 5, block=6).collect()}
     assert found == best(vectors, [i for i in vectors if i % 4 == 0 or i > 58], 5)
+    twice = df.unionByName(df)
+    assert {tuple(r) for r in top_k.top_k(twice, twice.where("vec_id % 4 = 0 or vec_id > 58"), 5, block=6).collect()} == found
     assert top_k.top_k(df.limit(0), df, 5).count() == top_k.top_k(df, df.limit(0), 5).count() == 0
 
 
