@@ -15,6 +15,8 @@ from cohortscope.operators.baskets import co_counts
 from cohortscope.operators.campaigns import finished, latest_state
 from cohortscope.operators.phones import user_phones, with_phone
 
+SHARES = 16
+
 
 def target_members(campaigns: DataFrame, membership: DataFrame) -> DataFrame:
     """Distinct (dt, group_id, user_id) of the groups that ``campaigns`` (dt, group_id) target."""
@@ -52,17 +54,25 @@ def send_list(membership: DataFrame, profile: DataFrame, day: str, keys, exclude
 def pay_attribution(log: DataFrame, membership: DataFrame, profile: DataFrame, phone_log: DataFrame, window_hours: int = 72) -> DataFrame:
     """Payments credited to the last campaign that targeted the payer's phone within ``window_hours`` before.
 
-    Phones and payments meet on (phone, calendar day); payments of one phone at one moment are one row.
+    A payment looks for the last campaign of each group that an owner of its phone was in, never for all campaigns.
+    Payments of one phone at one moment are one row.  Groups differ in size, so the payments of a group are dealt over
+    several windows, which all hold its campaigns.
     """
+    window = F.expr(f"INTERVAL {int(window_hours)} HOURS")
     campaigns = finished(log).select("activity_id", "group_id", "dt", "execute_start_time")
-    end = F.col("execute_start_time") + F.expr(f"INTERVAL {int(window_hours)} HOURS")
-    targets = (campaigns.join(target_members(campaigns, membership), ["dt", "group_id"]).join(user_phones(profile), "user_id")
-               .select("norm_phone", "activity_id", "execute_start_time").distinct().withColumn("_end", end)
-               .withColumn("day", F.explode(F.sequence(F.to_date("execute_start_time"), F.to_date("_end")))))
-    pays = (with_phone(phone_log).where("action = 'pay' and norm_phone is not null")
-            .groupBy("norm_phone", "log_time").agg(F.count(F.lit(1)).alias("_n")).withColumn("day", F.to_date("log_time")))
-    credited = (pays.join(targets, ["norm_phone", "day"]).where("log_time >= execute_start_time and log_time < _end")
-                .groupBy("norm_phone", "log_time", "_n").agg(F.max(F.struct("execute_start_time", "activity_id")).alias("_last")))
+    days = F.sequence(F.to_date(F.col("log_time") - window), F.to_date("log_time"))
+    pays = (with_phone(phone_log).where("action = 'pay' and norm_phone is not null and log_time is not null")
+            .groupBy("norm_phone", "log_time").agg(F.count(F.lit(1)).alias("_n"))
+            .join(user_phones(profile), "norm_phone").withColumn("dt", F.explode(F.transform(days, yyyymmdd))))
+    targeted = membership.join(campaigns.select("dt", "group_id").distinct(), ["dt", "group_id"], "left_semi").select("dt", "group_id", "user_id")
+    asked = pays.join(targeted, ["dt", "user_id"]).select(
+        "dt", "group_id", "norm_phone", "log_time", "_n", F.pmod(F.xxhash64("norm_phone"), F.lit(SHARES)).cast("int").alias("_share"))
+    starts = campaigns.select("dt", "group_id", F.col("execute_start_time").alias("log_time"), F.struct("execute_start_time", "activity_id").alias("_last"),
+                              F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
+    until_then = Window.partitionBy("dt", "group_id", "_share").orderBy("log_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    credited = (asked.unionByName(starts, allowMissingColumns=True).withColumn("_last", F.max("_last").over(until_then))
+                .where(F.col("_n").isNotNull() & (F.col("log_time") < F.col("_last.execute_start_time") + window))
+                .groupBy("norm_phone", "log_time", "_n").agg(F.max("_last").alias("_last")))
     return credited.groupBy(F.col("_last.activity_id").alias("activity_id")).agg(
         F.sum("_n").alias("pays"), F.count_distinct("norm_phone").alias("payers"))
 

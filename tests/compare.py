@@ -66,3 +66,19 @@ def assert_same(df, con, sql):
     assert len(got) == len(expected), f"{len(got)} rows != {len(expected)} expected"
     for g, e in zip(got, expected):
         assert g == e, f"row {g} != {e}"
+
+
+def most_rows(df):
+    """Rows that the busiest step of a collected query made."""
+    def steps(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            inner = [plan.executedPlan()]
+        elif kind.endswith("QueryStageExec"):
+            inner = [plan.plan()]
+        else:
+            inner = [plan.children().apply(i) for i in range(plan.children().size())]
+        rows = plan.metrics().get("numOutputRows")
+        return [rows.get().value() if rows.isDefined() else 0] + [n for step in inner for n in steps(step)]
+
+    return max(steps(df._jdf.queryExecution().executedPlan()))
