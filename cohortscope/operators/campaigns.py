@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.columns import yyyymmdd
-from cohortscope.operators.phones import user_phones, with_phone
+from cohortscope.functions.columns import microseconds, yyyymmdd
+from cohortscope.operators.openers import opener_steps, openers_then
+from cohortscope.operators.phones import user_phones
 from cohortscope.operators.profiles import latest_by
 
 LOG_COLUMNS = ["activity_id", "group_id", "operate_user_id", "operate_user_name", "execute_start_time",
@@ -92,31 +93,14 @@ def push_response(log: DataFrame, membership: DataFrame, profile: DataFrame, pho
     """Members of each finished campaign's target group who opened a push within
     ``window_hours`` of its start.
 
-    The time-range condition is turned into an equi-join on (phone, calendar
-    day): each member is paired with the days its window touches, each
-    push-open with its own day, and the exact bounds are checked after the
-    join.  No pair outside a member's own phone and days is ever formed.
+    Openers are counted once per targeted group and day; campaigns that share a target only read the count.
     """
-    camps = finished(log).select("activity_id", "group_id", "dt", "execute_start_time")
-    wanted = camps.select("dt", "group_id").distinct()
-    members = membership.join(wanted, ["dt", "group_id"], "left_semi") \
-        .select("dt", "group_id", "user_id").distinct()
-    cm = camps.join(members, ["dt", "group_id"])
-    totals = members.groupBy("dt", "group_id").agg(F.count(F.lit(1)).alias("members"))
-
-    window = F.expr(f"INTERVAL {int(window_hours)} HOURS")
-    with_ph = cm.join(user_phones(profile), "user_id")
-    spans = with_ph.withColumn("_end", F.col("execute_start_time") + window).withColumn(
-        "day", F.explode(F.sequence(F.to_date("execute_start_time"), F.to_date("_end"))))
-    opens = (with_phone(phone_log).where((F.col("action") == "push_open") & F.col("norm_phone").isNotNull())
-             .select("norm_phone", "log_time").distinct()
-             .withColumn("day", F.to_date("log_time")))
-    hits = spans.join(opens, ["norm_phone", "day"]).where(
-        (F.col("log_time") >= F.col("execute_start_time")) & (F.col("log_time") < F.col("_end")))
-    responders = hits.select("activity_id", "user_id").distinct().groupBy("activity_id") \
-        .agg(F.count(F.lit(1)).alias("responders"))
-    out = camps.join(totals, ["dt", "group_id"], "left").join(responders, "activity_id", "left")
+    camps = finished(log).select("activity_id", "group_id", "dt", microseconds("execute_start_time").alias("at"))
+    target = ["dt", "group_id"]
+    members = membership.join(camps.select(*target).distinct(), target, "left_semi").select(*target, "user_id").distinct()
+    totals = members.groupBy(*target).agg(F.count(F.lit(1)).alias("members"))
+    steps = opener_steps(phone_log, members.join(user_phones(profile), "user_id"), target, int(window_hours) * 3_600_000_000)
+    out = openers_then(camps, steps, target).withColumnRenamed("openers", "responders").join(totals, target, "left")
     m = F.coalesce(F.col("members"), F.lit(0).cast("bigint"))
-    r = F.coalesce(F.col("responders"), F.lit(0).cast("bigint"))
-    return out.select("activity_id", "group_id", "dt", m.alias("members"), r.alias("responders"),
-                      F.when(m > 0, r / m).alias("rate"))
+    return out.select("activity_id", "group_id", "dt", m.alias("members"), "responders",
+                      F.when(m > 0, F.col("responders") / m).alias("rate"))

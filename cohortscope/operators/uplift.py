@@ -1,22 +1,19 @@
 """What a push campaign brought: openers in its audience against openers among similar users.
 
-Neither users nor opened pushes are paired with campaigns.  For each day, each targeted group (and
-all users together) and each kind of user, the number of users who open a push in the hours after a
-moment is a step function of that moment.  It is built once from the log, and every
-campaign reads it at its own start.
+Neither users nor opened pushes are paired with campaigns.  Openers are counted as steps for each day, each
+targeted group (and all users together) and each kind of user, and every campaign reads them at its own start.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import microseconds, normalize_phone
 from cohortscope.operators.campaigns import finished
-from cohortscope.operators.phones import with_phone
+from cohortscope.operators.openers import opener_steps, openers_then
 from cohortscope.operators.profiles import current_profile
 
-DAY = 86_400_000_000
 EVERYONE = "all"
 
 
@@ -27,20 +24,6 @@ def comparable_users(profile: DataFrame) -> DataFrame:
             .where("norm_phone is not null"))
 
 
-def opened_after(log: DataFrame, span: int) -> DataFrame:
-    """Stretches of moments after which a phone opens a push within ``span`` microseconds: norm_phone, after (exclusive) and until.
-
-    Stretches of one phone do not overlap.  The log of a phone is put in order day by day; what a day needs from
-    earlier ones is only their last opened push.
-    """
-    opens = (with_phone(log).where("action = 'push_open' and norm_phone is not null and log_time is not null")
-             .select("norm_phone", microseconds("log_time").alias("until")).distinct().withColumn("_day", F.floor(F.col("until") / DAY)))
-    days = opens.groupBy("norm_phone", "_day").agg(F.max("until").alias("_last"))
-    days = days.withColumn("_last", F.lag("_last").over(Window.partitionBy("norm_phone").orderBy("_day")))
-    before = F.coalesce(F.lag("until").over(Window.partitionBy("norm_phone", "_day").orderBy("until")), F.col("_last"))
-    return opens.join(days, ["norm_phone", "_day"]).select("norm_phone", F.greatest(F.col("until") - span, before).alias("after"), "until")
-
-
 def uplift(log: DataFrame, membership: DataFrame, profile: DataFrame, phone_log: DataFrame, window_hours: int = 72) -> DataFrame:
     """Per campaign: audience users with similar users outside it, openers among them, and openers to expect from the similar users' share."""
     span = int(window_hours) * 3_600_000_000
@@ -51,20 +34,10 @@ def uplift(log: DataFrame, membership: DataFrame, profile: DataFrame, phone_log:
     cell = ["dt", "part", "kind"]
     sizes = members.groupBy(*cell).agg(F.count(F.lit(1)).alias("users"))
 
-    # Steps of the day on which a campaign starts; what happened before that day is one step at its beginning.
-    dates = F.sequence(F.floor((F.col("after") + 1) / DAY), F.floor(F.col("until") / DAY))
-    stretches = opened_after(phone_log, span).withColumn("_date", F.explode(dates)).withColumn(
-        "dt", F.date_format(F.date_from_unix_date(F.col("_date").cast("int")), "yyyyMMdd"))
-    begin = F.col("_date") * DAY
-    ends = F.array(F.struct(F.greatest("after", begin - 1).alias("at"), F.lit(1).alias("change")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))
-    steps = (stretches.join(members, ["dt", "norm_phone"]).select(*cell, "_date", F.inline(ends)).where(F.col("at") < begin + DAY)
-             .groupBy(*cell, "at").agg(F.sum("change").alias("change")))
-
+    steps = opener_steps(phone_log, members, cell, span)
     aimed = campaigns.join(sizes, ["dt", "part"])
     asked = aimed.unionByName(aimed.withColumn("part", F.lit(EVERYONE)).withColumn("users", F.lit(None).cast("bigint")))
-    until_then = Window.partitionBy(*cell).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    read = (asked.withColumn("change", F.lit(0).cast("bigint")).unionByName(steps, allowMissingColumns=True)
-            .withColumn("openers", F.coalesce(F.sum("change").over(until_then), F.lit(0))).where("activity_id is not null"))
+    read = openers_then(asked, steps, cell)
     whole = F.col("part") == EVERYONE
     by_kind = read.groupBy("activity_id", "dt", "kind").agg(
         F.max("users").alias("audience"), F.max(F.when(~whole, F.col("openers"))).alias("opened"), F.max(F.when(whole, F.col("openers"))).alias("_all"))

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from cohortscope.operators import targeting
+from cohortscope.operators import campaigns, targeting
 from cohortscope.sources.tables import SCHEMAS
 from compare import most_rows, spark_rows
 
@@ -25,6 +25,12 @@ def tables(spark):
             (("campaign_log", log), ("membership", members), ("user_profile", profile), ("phone_log", actions))]
 
 
+def test_push_response_of_a_shared_group(tables):
+    found = campaigns.push_response(*tables)
+    assert spark_rows(found) == sorted(((i, 1, "20260301", USERS, USERS, 1.0) for i in range(CAMPAIGNS)), key=repr)
+    assert most_rows(found) < CAMPAIGNS * USERS / 4
+
+
 def test_payments_of_a_shared_group(tables):
     found = targeting.pay_attribution(*tables)
     assert spark_rows(found) == [(CAMPAIGNS - 1, 2 * USERS, USERS)]
