@@ -14,6 +14,7 @@ from cohortscope.functions.columns import microseconds, yyyymmdd
 from cohortscope.operators.openers import opener_steps, openers_then
 from cohortscope.operators.phones import user_phones
 from cohortscope.operators.profiles import latest_by
+from cohortscope.sources.tables import parts_for
 
 LOG_COLUMNS = ["activity_id", "group_id", "operate_user_id", "operate_user_name", "execute_start_time",
                "business_type", "status", "target_count", "updated_at"]
@@ -64,11 +65,12 @@ def reach(log: DataFrame, membership: DataFrame) -> DataFrame:
 
     NULL when membership has no snapshot for that day, 0 when the day exists
     but the group has no rows.  Membership is reduced to the (day, group)
-    pairs that some campaign needs before counting.
+    pairs that some campaign needs, and dealt by user, before members are told apart.
     """
     camps = finished(log)
     wanted = camps.select("dt", "group_id").distinct()
-    sizes = (membership.join(wanted, ["dt", "group_id"], "left_semi")
+    sizes = (membership.join(wanted, ["dt", "group_id"], "left_semi").select("dt", "group_id", "user_id")
+             .repartition(parts_for(membership), "user_id")
              .groupBy("dt", "group_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
              .groupBy("dt", "group_id").agg(F.count(F.lit(1)).alias("_reach")))
     days = membership.select("dt").distinct().withColumn("_day", F.lit(True))

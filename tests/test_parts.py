@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cohortscope.operators import membership
+from cohortscope.operators import campaigns, membership
 from cohortscope.sources import tables
 from sessions import tables_dir
 
@@ -22,3 +22,8 @@ def most_parts(df):
 def test_quality_report_follows_the_table(read):
     members, profile = read("membership", "user_profile")
     assert most_parts(membership.quality_report(members, profile)) == members.count() // 500 + 1 > 4
+
+
+def test_reach_follows_the_table(read):
+    log, members = read("campaign_log", "membership")
+    assert most_parts(campaigns.reach(log, members)) == members.count() // 500 + 1
