@@ -13,6 +13,7 @@ from cohortscope.functions.columns import microseconds, normalize_phone
 from cohortscope.operators.campaigns import finished
 from cohortscope.operators.openers import opener_steps, openers_then
 from cohortscope.operators.profiles import current_profile
+from cohortscope.sources.tables import parts_for
 
 EVERYONE = "all"
 
@@ -30,7 +31,8 @@ def uplift(log: DataFrame, membership: DataFrame, profile: DataFrame, phone_log:
     campaigns = finished(log).select("activity_id", "dt", F.col("group_id").cast("string").alias("part"), microseconds("execute_start_time").alias("at"))
     present = membership.join(campaigns.select("dt").distinct(), "dt", "left_semi").select("dt", "user_id", F.col("group_id").cast("string").alias("part"))
     members = (present.join(campaigns.select("dt", "part").distinct(), ["dt", "part"], "left_semi").select("dt", "user_id", "part")
-               .unionByName(present.withColumn("part", F.lit(EVERYONE))).distinct().join(comparable_users(profile), "user_id"))
+               .unionByName(present.withColumn("part", F.lit(EVERYONE)))
+               .repartition(parts_for(membership), "user_id").distinct().join(comparable_users(profile), "user_id"))
     cell = ["dt", "part", "kind"]
     sizes = members.groupBy(*cell).agg(F.count(F.lit(1)).alias("users"))
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cohortscope.operators import campaigns, membership
+from cohortscope.operators import campaigns, membership, uplift
 from cohortscope.sources import tables
 from sessions import tables_dir
 
@@ -27,3 +27,8 @@ def test_quality_report_follows_the_table(read):
 def test_reach_follows_the_table(read):
     log, members = read("campaign_log", "membership")
     assert most_parts(campaigns.reach(log, members)) == members.count() // 500 + 1
+
+
+def test_uplift_follows_the_table(read):
+    log, members, profile, actions = read("campaign_log", "membership", "user_profile", "phone_log")
+    assert most_parts(uplift.uplift(log, members, profile, actions)) == members.count() // 500 + 1
