@@ -18,7 +18,7 @@ from cohortscope.functions.columns import yyyymmdd
 from cohortscope.operators.phones import user_phones, with_phone
 from cohortscope.session import fresh_dir
 from cohortscope.sources.files import stream_glob
-from cohortscope.sources.tables import read_table, table_path
+from cohortscope.sources.tables import parts_for, read_table, table_path
 from cohortscope.streaming.incremental import read_or_empty
 from cohortscope.streaming.jobs import file_stream
 
@@ -39,8 +39,10 @@ def _once(stream: DataFrame, time: str, keys: list[str], lateness: str | None) -
 
 def audience(membership: DataFrame, profile: DataFrame) -> DataFrame:
     """Distinct (dt, group_id, norm_phone) of all members with a valid phone."""
-    return (membership.where("group_id is not null").join(user_phones(profile), "user_id")
-            .select("dt", "group_id", "norm_phone").distinct())
+    parts = parts_for(membership)
+    members = membership.where("group_id is not null").select("dt", "group_id", "user_id").repartition(parts, "user_id")
+    return (members.join(user_phones(profile), "user_id").select("dt", "group_id", "norm_phone")
+            .repartition(parts, "norm_phone").distinct())
 
 
 def matches(campaigns: DataFrame, log: DataFrame, reached: DataFrame, window_hours: int = 72, lateness: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from cohortscope.operators import campaigns, membership, uplift
 from cohortscope.sources import tables
+from cohortscope.streaming import push_matches
 from sessions import tables_dir
 
 
@@ -32,3 +33,8 @@ def test_reach_follows_the_table(read):
 def test_uplift_follows_the_table(read):
     log, members, profile, actions = read("campaign_log", "membership", "user_profile", "phone_log")
     assert most_parts(uplift.uplift(log, members, profile, actions)) == members.count() // 500 + 1
+
+
+def test_live_audience_follows_the_table(read):
+    members, profile = read("membership", "user_profile")
+    assert most_parts(push_matches.audience(members, profile)) == members.count() // 500 + 1
