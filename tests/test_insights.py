@@ -108,6 +108,26 @@ def test_suggestions_come_from_similar_users(spark):
     assert recommendations.suggest_groups(table.limit(0)).count() == 0
 
 
+def test_suggestions_do_not_pair_every_user_with_every_group(spark):
+    table = membership(spark, [(u, u * n % 11, "20260301") for u in range(40) for n in (1, 2, 5)])
+    plan = recommendations.suggest_groups(table, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("groups", [1, 2, 3, 60, 1000])
+def test_best_groups_equal_all_products(groups):
+    rng = np.random.default_rng(groups)
+    points, users = rng.normal(size=(groups, 4)), rng.normal(size=(50, 4))
+    own = rng.random((50, groups)) < rng.random((50, 1))
+    own[0] = True
+    scores, found = recommendations.GroupBoxes(np.arange(groups), points).best(users, *np.nonzero(own), 10)
+    products = np.where(own, -np.inf, users @ points.T)
+    best = np.pad(-np.sort(-products, 1)[:, :10], ((0, 0), (0, max(10 - groups, 0))), constant_values=-np.inf)
+    np.testing.assert_allclose(scores, best, rtol=1e-6)
+    used = np.isfinite(scores)
+    np.testing.assert_allclose(np.take_along_axis(products, found, 1)[used], scores[used], rtol=1e-6)
+
+
 def test_numbers_are_gapless(spark):
     ids = spark.range(5, 5000, 7).withColumnRenamed("id", "x")
     found = recommendations.numbered(ids.union(ids).repartition(13), "x", "n").collect()
