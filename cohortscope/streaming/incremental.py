@@ -2,9 +2,9 @@
 
 ``IncrementalTable`` is the sink behind ``foreachBatch``:
 
-1. The micro-batch is reduced (partial counts, distinct keys or best rows) and
-   merged with the state of the partitions it touches, which is one folded
-   table per partition, not the list of all earlier batches.
+1. The micro-batch is merged with the state of the partitions it touches, which is one folded
+   table per partition, not the list of all earlier batches.  Its rows are read again where they are
+   needed twice, so no batch has to fit in the executors' memory or is folded more than once.
 2. The new state goes to the slot of the partition that does not hold the state it was made
    from, marked with the batch id.  When Spark replays a batch after a failure, the replay starts
    from the state before that batch and replaces its own earlier output, so nothing is
@@ -66,25 +66,21 @@ class IncrementalTable:
         added = [T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())]
         return read_or_empty(self.spark, T.StructType(self.state_schema.fields + added), self.state_path)
 
-    def apply(self, delta: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch's reduced rows and refresh the partitions they touch."""
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch's rows and refresh the partitions they touch."""
         names = [f.name for f in self.state_schema.fields]
         key = F.col(self.part)
-        kept = delta.select(*names).persist()
-        try:
-            touched = [r[0] for r in kept.select(self.part).distinct().collect()]
-            if not touched:
-                return
-            wanted = key.isin([v for v in touched if v is not None]) | (key.isNull() if None in touched else F.lit(False))
-            earlier = self._state().where(wanted & (F.col("batch") < batch_id))
-            last = F.broadcast(earlier.groupBy(key.alias("_part")).agg(F.max(F.struct("batch", "slot")).alias("_last")))
-            base = earlier.join(last, key.eqNullSafe(F.col("_part")) & (F.col("slot") == F.col("_last.slot")), "left_semi")
-            merged = self.merge_fn(base.select(*names).unionByName(kept))
-            slots = merged.join(last, key.eqNullSafe(F.col("_part")), "left").select(
-                *names, F.lit(batch_id).cast("long").alias("batch"), F.coalesce(1 - F.col("_last.slot"), F.lit(0)).alias("slot"))
-            write_partitions(slots, self.state_path, [self.part, "slot"])
-        finally:
-            kept.unpersist()
+        touched = [r[0] for r in rows.select(self.part).distinct().collect()]
+        if not touched:
+            return
+        wanted = key.isin([v for v in touched if v is not None]) | (key.isNull() if None in touched else F.lit(False))
+        earlier = self._state().where(wanted & (F.col("batch") < batch_id))
+        last = F.broadcast(earlier.groupBy(key.alias("_part")).agg(F.max(F.struct("batch", "slot")).alias("_last")))
+        base = earlier.join(last, key.eqNullSafe(F.col("_part")) & (F.col("slot") == F.col("_last.slot")), "left_semi")
+        merged = self.merge_fn(base.select(*names).unionByName(rows.select(*names)))
+        slots = merged.join(last, key.eqNullSafe(F.col("_part")), "left").select(
+            *names, F.lit(batch_id).cast("long").alias("batch"), F.coalesce(1 - F.col("_last.slot"), F.lit(0)).alias("slot"))
+        write_partitions(slots, self.state_path, [self.part, "slot"])
         state = self._state().where(wanted & (F.col("batch") == batch_id)).select(*names)
         write_partitions(self.result_fn(state).select(*[f.name for f in self.table_schema.fields]),
                          self.table_path, [self.part])
@@ -143,7 +139,7 @@ def read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) ->
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(F.from_json(F.lit(None), schema).alias("_row")).select("_row.*")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True,

@@ -70,14 +70,10 @@ def start_membership_ingest(spark: SparkSession, source: str, root: str, checkpo
     table = membership_table(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()   # read once, used for the quarantine and the table
-        try:
-            good, bad = split_good_bad(kept)
-            write_partitions(bad.withColumn("batch", F.lit(batch_id).cast("long")), f"{root}/quarantine",
-                             ["batch"])
-            table.apply(collapse_deliveries(good), batch_id)
-        finally:
-            kept.unpersist()
+        good, bad = split_good_bad(batch)
+        write_partitions(bad.withColumn("batch", F.lit(batch_id).cast("long")), f"{root}/quarantine",
+                         ["batch"])
+        table.apply(good, batch_id)
 
     return table, run_available(file_stream(spark, source, "membership", max_files), handle, checkpoint,
                                 trigger_once)
@@ -97,7 +93,7 @@ def start_group_size(spark: SparkSession, source: str, root: str, checkpoint: st
         lambda d: d.groupBy("dt", "group_key").agg(F.count_distinct("user_id").alias("members")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch.select("dt", "group_key", "user_id").distinct(), batch_id)
+        table.apply(batch.select("dt", "group_key", "user_id"), batch_id)
 
     return table, run_available(file_stream(spark, source, "membership", max_files), handle, checkpoint,
                                 trigger_once)
@@ -140,7 +136,7 @@ def start_campaign_status(spark: SparkSession, source: str, root: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("activity_id"), F.lit(buckets)).cast("int"))
-        table.apply(_best_rows(keyed), batch_id)
+        table.apply(keyed, batch_id)
 
     return table, run_available(file_stream(spark, source, "campaign_log", max_files), handle, checkpoint,
                                 trigger_once)
@@ -164,7 +160,7 @@ def start_campaign_hourly(spark: SparkSession, source: str, root: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("execute_start_time").isNotNull()) \
-            .select(_hour("execute_start_time").alias("window_start"), "business_type", "activity_id").distinct()
+            .select(_hour("execute_start_time").alias("window_start"), "business_type", "activity_id")
         table.apply(rows.withColumn("month", _month("window_start")), batch_id)
 
     return table, run_available(file_stream(spark, source, "campaign_log", max_files), handle, checkpoint,

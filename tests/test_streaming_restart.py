@@ -1,5 +1,6 @@
 """Streaming jobs survive a stop and restart, and a replayed micro-batch counts once."""
 
+import datetime as dt
 import os
 import re
 import tempfile
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscope.plans import activity, membership, text
-from cohortscope.sources.tables import read_table
+from cohortscope.sources.tables import SCHEMAS, read_table
 from cohortscope.streaming import jobs
 from cohortscope.streaming.incremental import CountTable
 from compare import spark_rows
@@ -59,6 +60,20 @@ def test_membership_ingest_restart_equals_batch_load(spark):
     assert spark_rows(got) == spark_rows(membership.daily_membership_load(spark, tables_dir("odd")))
 
 
+def test_membership_ingest_keeps_no_batch_in_memory(spark, monkeypatch):
+    land, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-root-")
+    # Made-up rows: one good day, delivered twice, and five texts that are no days.
+    days = ["20260301", "20260301", "20260301\n", "20260230", "2026-03-01", "2026031", " 2026031"]
+    rows = [(1, 2, "k", day, dt.datetime(2026, 3, 9 - i)) for i, day in enumerate(days)]
+    spark.createDataFrame(rows, SCHEMAS["membership"]).write.mode("overwrite").parquet(land)
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    table, _ = jobs.start_membership_ingest(spark, land, root, os.path.join(root, "_checkpoint"))
+    assert not kept
+    assert [(r.dt, r.loaded_at) for r in table.read().collect()] == [("20260301", dt.datetime(2026, 3, 8))]
+    assert sorted(r.dt for r in spark.read.parquet(f"{root}/quarantine").collect()) == sorted(days[2:])
+
+
 def test_campaign_status_stream_restart_equals_latest_status(spark):
     got = _restart_run(spark, "campaign_log", jobs.start_campaign_status).select(*jobs.LOG_COLUMNS)
     want = activity.campaign_latest_status(spark, tables_dir("odd")).drop("n_updates")
