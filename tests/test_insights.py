@@ -117,15 +117,15 @@ def test_suggestions_do_not_pair_every_user_with_every_group(spark):
 @pytest.mark.parametrize("groups", [1, 2, 3, 60, 1000])
 def test_best_groups_equal_all_products(groups):
     rng = np.random.default_rng(groups)
-    points, users = rng.normal(size=(groups, 4)), rng.normal(size=(50, 4))
+    points, users = rng.integers(-99, 99, (groups, 4)), rng.integers(-99, 99, (50, 4))
     own = rng.random((50, groups)) < rng.random((50, 1))
     own[0] = True
     scores, found = recommendations.GroupBoxes(np.arange(groups), points).best(users, *np.nonzero(own), 10)
     products = np.where(own, -np.inf, users @ points.T)
     best = np.pad(-np.sort(-products, 1)[:, :10], ((0, 0), (0, max(10 - groups, 0))), constant_values=-np.inf)
-    np.testing.assert_allclose(scores, best, rtol=1e-6)
+    np.testing.assert_array_equal(scores, best)
     used = np.isfinite(scores)
-    np.testing.assert_allclose(np.take_along_axis(products, found, 1)[used], scores[used], rtol=1e-6)
+    np.testing.assert_array_equal(np.take_along_axis(products, found, 1)[used], scores[used])
 
 
 def test_numbers_are_gapless(spark):
